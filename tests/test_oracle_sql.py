@@ -1,0 +1,28 @@
+"""Every query with reference SQL equals that SQL run in DuckDB at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from aerofeat.plans import build_jobs, fleet_jobs, scoring_jobs, store_jobs
+from tests.conftest import data_dir
+from tests.helpers import SQL_DIR, assert_same_rows, oracle_rows
+
+JOB_MODULES = (build_jobs, fleet_jobs, scoring_jobs, store_jobs)
+QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def job(name: str):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_reference_sql(spark, query):
+    d = data_dir("sf0.01")
+    result = job(query)(spark, d)
+    cols, expected = oracle_rows(d, query)
+    assert result.columns == cols
+    assert_same_rows(result.collect(), expected)
