@@ -1,20 +1,22 @@
 """Exact order statistics per group without gathering a group into one task.
 
 The value at a given zero-based rank of a group's sorted values is found in
-three aggregate passes:
-
-1. per group: the count and approximate quantiles (a mergeable sketch with
-   rank error at most ``n / accuracy``) just below and above each target rank;
-2. per group and target: the number of values below the lower bound, and the
-   distinct values inside the bound with their multiplicities;
-3. a running sum over the in-band values, ordered by value, which pins down
+two passes over the data:
+
+1. per group: the count, any extra aggregates, and approximate quantiles (a
+   mergeable sketch with rank error at most ``n / accuracy``) just below and
+   above each target rank;
+2. per group and target: each value below the lower bound is counted under a
+   null value, each value inside the bounds under itself, and nothing is kept
+   for values above.  One aggregation combines these map-side, and a running
+   sum over the result, ordered with the null (below) entry first, pins down
    the value whose rank range holds the target.
 
-Only the band, about ``10 * n / accuracy`` values, is ever ordered, so a group
-with a third of all rows spreads over all tasks in passes 1 and 2 and leaves
-a small, bounded amount of work for pass 3.  Groups of at most
-``4 * accuracy`` values use their whole range as the band, which keeps small
-groups exact whatever the sketch returns.
+Only the band, about ``10 * n / accuracy`` distinct values, is ever ordered,
+so a group with a third of all rows spreads over all tasks and leaves a small,
+bounded amount of ordered work.  Groups of at most ``4 * accuracy`` values use
+their whole range as the band, which keeps small groups exact whatever the
+sketch returns.
 """
 
 from __future__ import annotations
@@ -40,53 +42,56 @@ def median_targets() -> list[RankTarget]:
             RankTarget("_mid_hi", lambda n: F.ceil((n - 1) / 2).cast("long"), 0.5)]
 
 
+def _clip(x: float) -> float:
+    return max(0.0, min(1.0, x))
+
+
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
-                     targets: Sequence[RankTarget], accuracy: int = 10_000) -> DataFrame:
-    """One row per group: ``n`` and one column per target with its exact value.
+                     targets: Sequence[RankTarget], accuracy: int = 10_000,
+                     extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per group: ``_n``, the ``extra`` aggregates and one column per target.
 
-    Null values are ignored; ranks are over the non-null values.
+    Null values are ignored; ranks are over the non-null values.  ``extra``
+    aggregates are computed over the non-null values in the first pass, with
+    the value column available as ``_v``.
     """
     keys = list(keys)
     margin = 4.0 / accuracy
     small = 4 * accuracy
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
 
-    fractions = sorted({max(0.0, min(1.0, t.q + s * margin)) for t in targets for s in (-1, 1)})
+    fractions = sorted({_clip(t.q + s * margin) for t in targets for s in (-1, 1)})
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_approx"))
-    bounds = [stats[k] for k in keys]
+        F.percentile_approx("_v", fractions, accuracy).alias("_approx"), *extra)
+    extra_names = [c for c in stats.columns if c not in (*keys, "_n", "_min", "_max", "_approx")]
+    is_small = F.col("_n") <= small
+    bounds = []
     for i, t in enumerate(targets):
-        lo_at = fractions.index(max(0.0, min(1.0, t.q - margin)))
-        hi_at = fractions.index(max(0.0, min(1.0, t.q + margin)))
-        is_small = F.col("_n") <= small
+        lo_at, hi_at = fractions.index(_clip(t.q - margin)), fractions.index(_clip(t.q + margin))
         bounds += [
             t.rank(F.col("_n")).alias(f"_k{i}"),
             F.when(is_small, F.col("_min")).otherwise(F.col("_approx")[lo_at]).alias(f"_lo{i}"),
             F.when(is_small, F.col("_max")).otherwise(F.col("_approx")[hi_at]).alias(f"_hi{i}"),
         ]
-    bounded = stats.select(*bounds, "_n")
-
-    tagged = vals.join(bounded, keys, "inner")
-    below = tagged.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}")
-          for i in range(len(targets))])
-    in_band = F.array(*[F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")),
-                               F.lit(i)) for i in range(len(targets))])
-    band = (tagged.select(*keys, "_v", F.explode(F.array_compact(in_band)).alias("_t"))
-            .groupBy(*keys, "_t", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys, "_t").orderBy("_v").rowsBetween(
+    group_info = [*keys, "_n", *extra_names, *[f"_k{i}" for i in range(len(targets))]]
+    bounded = stats.select(*keys, "_n", *extra_names, *bounds)
+
+    entries = F.array(*[
+        F.when(F.col("_v") < F.col(f"_lo{i}"), F.struct(F.lit(i).alias("t"), F.lit(None).cast("double").alias("v")))
+        .when(F.col("_v") <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("t"), F.col("_v").cast("double").alias("v")))
+        for i in range(len(targets))])
+    counted = (vals.join(bounded, keys, "inner")
+               .select(*group_info, F.explode(F.array_compact(entries)).alias("_e"))
+               .groupBy(*group_info, F.col("_e.t").alias("_t"), F.col("_e.v").alias("_val"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy(*keys, "_t").orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    band = band.withColumn("_cum", F.sum("_c").over(running))
-
-    located = band.join(below, keys, "inner").join(bounded.select(*keys, *[f"_k{i}" for i in range(len(targets))]), keys, "inner")
-    offset = F.col("_cum")
-    for i in range(len(targets)):
-        below_i = F.col(f"_below{i}")
-        hit = (F.col("_t") == i) & (below_i + offset > F.col(f"_k{i}")) & (
-            below_i + offset - F.col("_c") <= F.col(f"_k{i}"))
-        located = located.withColumn(f"_hit{i}", hit)
-    picks = located.groupBy(*keys).agg(
-        *[F.max(F.when(F.col(f"_hit{i}"), F.col("_v"))).alias(t.name)
-          for i, t in enumerate(targets)])
-    return bounded.select(*keys, "_n").join(picks, keys, "left")
+    cum = counted.withColumn("_cum", F.sum("_c").over(running))
+    picks = []
+    for i, t in enumerate(targets):
+        k = F.col(f"_k{i}")
+        hit = ((F.col("_t") == i) & F.col("_val").isNotNull() & (F.col("_cum") > k)
+               & (F.col("_cum") - F.col("_c") <= k))
+        picks.append(F.max(F.when(hit, F.col("_val"))).alias(t.name))
+    return cum.groupBy(*keys, "_n", *extra_names).agg(*picks)

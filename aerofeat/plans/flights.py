@@ -103,28 +103,38 @@ def route_stats(flights: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS,
     return finish_route(route_sums(valid_flights(flights)), min_flights, stamp)
 
 
-def delay_profiles(flights: DataFrame) -> dict[str, DataFrame]:
-    """Origin, carrier and route profiles from a single scan of the flights.
+# grouping_id bits follow the grouping columns: origin, carrier, year, route.
+ORIGIN_SET, CARRIER_SET, ROUTE_SET = 0b0101, 0b1001, 0b1110
+
 
-    One ``GROUPING SETS`` aggregation computes the sums of all three groupings;
-    Spark expands each row once per set and combines map-side, so the fact
-    table is read once instead of three times.
+def profile_sums(flights: DataFrame) -> DataFrame:
+    """Additive sums of the origin, carrier and route profiles in one aggregation.
+
+    One ``GROUPING SETS`` aggregation over a single scan of the flights; each
+    row is expanded once per set and combined map-side.  The result is small
+    (one row per origin-year, carrier-year and route) and should be committed
+    once, then split with ``profiles_from_sums``: split directly, the
+    optimizer would push each set's filter below the aggregation and scan the
+    flights once per table again.
     """
     valid = valid_flights(flights).withColumn(
         "route_id", route_key(F.col("origin"), F.col("dest")))
-    sums = (valid.groupingSets(
+    return (valid.groupingSets(
         [[F.col("origin"), F.col("flight_year")],
          [F.col("unique_carrier"), F.col("flight_year")],
          [F.col("route_id")]],
         F.col("origin"), F.col("unique_carrier"), F.col("flight_year"), F.col("route_id"))
-        .agg(*agg.delay_sums(), F.grouping_id().alias("_set")))
-    # grouping_id bits follow the grouping columns: origin, carrier, year, route.
-    origin_set, carrier_set, route_set = 0b0101, 0b1001, 0b1110
-    origin = (sums.where((F.col("_set") == origin_set) & F.col("origin").isNotNull())
+        .agg(*agg.delay_sums(), F.grouping_id().alias("grouping_set")))
+
+
+def profiles_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The three profile tables from the committed grouping-set sums."""
+    of = F.col("grouping_set")
+    origin = (sums.where((of == ORIGIN_SET) & F.col("origin").isNotNull())
               .withColumnRenamed("origin", "airport_id"))
-    carrier = (sums.where((F.col("_set") == carrier_set) & F.col("unique_carrier").isNotNull())
+    carrier = (sums.where((of == CARRIER_SET) & F.col("unique_carrier").isNotNull())
                .withColumnRenamed("unique_carrier", "carrier_id"))
-    route = sums.where((F.col("_set") == route_set) & F.col("route_id").isNotNull())
+    route = sums.where((of == ROUTE_SET) & F.col("route_id").isNotNull())
     return {
         "airport_origin_stats": finish_origin(origin),
         "carrier_stats": finish_carrier(carrier),
@@ -132,6 +142,11 @@ def delay_profiles(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def delay_profiles(flights: DataFrame) -> dict[str, DataFrame]:
+    """Origin, carrier and route profiles (lazy; see ``profile_sums`` for one scan)."""
+    return profiles_from_sums(profile_sums(flights))
+
+
 def origin_codes(flights: DataFrame) -> DataFrame:
     """Distinct non-null origin codes of all flights (any year, any delay)."""
     return flights.where(F.col("origin").isNotNull()).select("origin").distinct()

@@ -100,7 +100,8 @@ class Warehouse:
 
         built: dict[str, DataFrame | None] = {}
         built["airport_locations"] = self.build("airport_locations")
-        for name, df in fl.delay_profiles(self.input("flight_records")).items():
+        sums = self.store.replace(fl.profile_sums(self.input("flight_records")), "flight_profile_sums")
+        for name, df in fl.profiles_from_sums(sums).items():
             built[name] = self.store.replace(df, name)
         if self.has_weather():
             self.build("reporting_stations")

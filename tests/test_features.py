@@ -142,3 +142,31 @@ def test_declared_schema_rejects_mistyped_column(spark, scratch):
     bad.drop("origin").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="origin"):
         read_declared(spark, missing, FLIGHT_RECORDS, "flight_records")
+
+
+def test_airport_csv_round_trip_keeps_quotes_commas_and_markers(spark, scratch):
+    from aerofeat.sources.airports_csv import read_airports_csv, write_airports_csv
+
+    directory = spark.createDataFrame(
+        [(1, 'Selbel Regional Airport, Terminal "Sel"', "Nalka", "United States", "FWS", "KFWS",
+          46.49, -110.78, 5666, -7.0, "A", "airport"),
+         (2, "Zürich \\N-free name", "Zürich", "Switzerland", "\\N", "LSZH", 47.46, 8.55, None, 1.0,
+          "E", "airport")],
+        "airport_ref long, name string, city string, country string, iata string, icao string, "
+        "latitude double, longitude double, altitude_ft long, utc_offset double, dst string, kind string")
+    write_airports_csv(directory, scratch + "/airports")
+    back = read_airports_csv(spark, scratch + "/airports")
+    assert back.schema == directory.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, directory.collect()))
+
+
+def test_feature_source_from_path_and_catalog(spark, scratch):
+    from aerofeat.sources.feature_sources import FileSource, TableSource, read_feature_source
+
+    df = spark.createDataFrame([("A", dt.datetime(1990, 1, 1), 1)], "k string, event_timestamp timestamp_ntz, v long")
+    df.write.parquet(scratch + "/src")
+    assert read_feature_source(spark, FileSource("s", scratch + "/src")).count() == 1
+    df.createOrReplaceTempView("feature_source_view")
+    assert read_feature_source(spark, TableSource("s", "feature_source_view")).count() == 1
+    with pytest.raises(ValueError, match="created"):
+        read_feature_source(spark, FileSource("s", scratch + "/src", "created"))
