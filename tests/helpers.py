@@ -31,6 +31,8 @@ def oracle_rows(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -108,3 +108,60 @@ def test_search_blank_text_returns_first_entries_in_catalog_order(spark):
     assert [r.position for r in blank] == list(range(1, 81)) and blank[0].code == "A00"
     hits = fv.search_entities(catalog, "  KA ").collect()
     assert all(r.city == "Kansas" for r in hits) and hits[0].code == "A01" and len(hits) == 66
+
+
+def test_feature_vector_json_keeps_nulls_and_values(spark):
+    import json
+
+    from aerofeat.plans import scoring_jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    scores = {r.request_id: r.asDict() for r in scoring_jobs.score_flights(spark, d).collect()}
+    docs = scoring_jobs.feature_vector_json(spark, d).collect()
+    assert len(docs) == len(scores)
+    members = [*fs.ENTITY_KEYS, *fs.DELAY_SERVICE.feature_names, "blended_delay_risk"]
+    for row in docs:
+        doc = json.loads(row.doc)
+        assert list(doc) == members
+        for name in members:
+            want = scores[row.request_id][name]
+            if isinstance(want, float):
+                assert math.isclose(doc[name], want, rel_tol=1e-6)
+            else:
+                assert doc[name] == want
+
+
+def test_approximate_percentiles_within_stated_rank_error(spark):
+    from aerofeat.plans import fleet_jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    got = {(r.mode, r.region): r for r in fleet_jobs.approx_latency_percentiles(spark, d).collect()}
+    samples = spark.read.parquet(d + "/latency_samples.parquet").where(F.col("latency_ms").isNotNull())
+    by_group = {}
+    for r in samples.select("mode", "region", "latency_ms").collect():
+        by_group.setdefault((r.mode, r.region), []).append(r.latency_ms)
+    for key, values in by_group.items():
+        n = len(values)
+        assert got[key].samples == n
+        for q, v in [(0.5, got[key].p50_ms), (0.95, got[key].p95_ms), (0.99, got[key].p99_ms)]:
+            assert v in values
+            assert sum(x < v for x in values) <= q * n + 0.01 * n
+            assert sum(x <= v for x in values) >= q * n - 0.01 * n
+
+
+def test_approximate_destinations_within_five_percent(spark):
+    from aerofeat.plans import build_jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    got = build_jobs.approx_distinct_destinations(spark, d)
+    flights = spark.read.parquet(d + "/flight_records.parquet")
+    exact = (flights.where(F.col("arr_delay").isNotNull() & F.col("origin").isNotNull()
+                           & F.col("dest").isNotNull() & (F.year("flight_date").between(1988, 2007)))
+             .groupBy("origin", F.year("flight_date").cast("long").alias("flight_year"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dest").alias("exact")))
+    joined = got.join(exact, ["origin", "flight_year"], "full_outer").collect()
+    assert all(r.flights == r.n for r in joined)
+    assert all(abs(r.destinations - r.exact) <= 0.05 * r.exact for r in joined)
