@@ -80,21 +80,27 @@ def finish(sums: DataFrame, keys: Sequence[Column], timestamp: Column,
                        *[make().alias(name) for name, make in features.items()])
 
 
-# Weather: additive sums per station-year over quality readings.
-def _value_if(element: str) -> Column:
-    return F.when(F.col("element") == element, F.col("data_value"))
+# Weather: additive sums per station-year over quality readings.  Each builder
+# takes a condition that a reading must also meet to count.
+def _value_if(ok: Column, element: str) -> Column:
+    return F.when(ok & (F.col("element") == element), F.col("data_value"))
+
+
+def _days_if(ok: Column, element: str, positive: bool) -> Column:
+    cond = ok & (F.col("element") == element)
+    return F.count_if(cond & (F.col("data_value") > 0) if positive else cond)
 
 
 CLIMATE_SUMS = {
-    "tmax_sum": lambda: F.sum(_value_if("TMAX")), "tmax_n": lambda: F.count(_value_if("TMAX")),
-    "tmin_sum": lambda: F.sum(_value_if("TMIN")), "tmin_n": lambda: F.count(_value_if("TMIN")),
-    "wind_sum": lambda: F.sum(_value_if("AWND")), "wind_n": lambda: F.count(_value_if("AWND")),
-    "precip_sum": lambda: F.sum(_value_if("PRCP")),
-    "snow_sum": lambda: F.sum(_value_if("SNOW")),
-    "precip_days": lambda: F.count_if((F.col("element") == "PRCP") & (F.col("data_value") > 0)),
-    "snow_days": lambda: F.count_if((F.col("element") == "SNOW") & (F.col("data_value") > 0)),
-    "fog_days": lambda: F.count_if(F.col("element") == "WT01"),
-    "thunder_days": lambda: F.count_if(F.col("element") == "WT03"),
+    "tmax_sum": lambda ok: F.sum(_value_if(ok, "TMAX")), "tmax_n": lambda ok: F.count(_value_if(ok, "TMAX")),
+    "tmin_sum": lambda ok: F.sum(_value_if(ok, "TMIN")), "tmin_n": lambda ok: F.count(_value_if(ok, "TMIN")),
+    "wind_sum": lambda ok: F.sum(_value_if(ok, "AWND")), "wind_n": lambda ok: F.count(_value_if(ok, "AWND")),
+    "precip_sum": lambda ok: F.sum(_value_if(ok, "PRCP")),
+    "snow_sum": lambda ok: F.sum(_value_if(ok, "SNOW")),
+    "precip_days": lambda ok: _days_if(ok, "PRCP", True),
+    "snow_days": lambda ok: _days_if(ok, "SNOW", True),
+    "fog_days": lambda ok: _days_if(ok, "WT01", False),
+    "thunder_days": lambda ok: _days_if(ok, "WT03", False),
 }
 
 CLIMATE_FEATURES = {
@@ -110,8 +116,10 @@ CLIMATE_FEATURES = {
 }
 
 
-def climate_sums() -> list[Column]:
-    return [make().alias(name) for name, make in CLIMATE_SUMS.items()]
+def climate_sums(ok: Column | None = None) -> list[Column]:
+    """Climate sums over the rows that meet ``ok`` (all rows when omitted)."""
+    cond = F.lit(True) if ok is None else ok
+    return [make(cond).alias(name) for name, make in CLIMATE_SUMS.items()]
 
 
 def climate_features() -> list[Column]:

@@ -66,15 +66,16 @@ class Warehouse:
             return fl.route_stats(self.input("flight_records"))
         if name == "carrier_names":
             return fl.carrier_names(self.input("carrier_directory"))
+        if name == "station_year_sums":
+            return wx.station_year_sums(self.input("weather_readings"))
         if name == "reporting_stations":
-            return wx.reporting_stations(self.input("weather_stations"), self.input("weather_readings"))
+            return wx.reporting_from_sums(self.input("weather_stations"), self.table("station_year_sums"))
         if name == "nearest_station_match":
             return wx.nearest_station_match(self.table("airport_locations"),
                                             self.table("reporting_stations"))
         if name == "airport_weather_stats":
             matches = self.table("nearest_station_match")
-            quality = wx.quality_readings(self.input("weather_readings"))
-            climate = wx.station_year_climate(wx.matched_readings(quality, matches))
+            climate = wx.climate_from_sums(self.table("station_year_sums"))
             return wx.airport_weather_stats(climate, matches)
         raise KeyError(f"unknown derived table {name!r}")
 
@@ -90,26 +91,41 @@ class Warehouse:
     def feature_tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in FEATURE_TABLES}
 
-    def build_all(self) -> dict[str, DataFrame | None]:
-        """Build the six feature tables, the three flight profiles from one scan.
-
-        Without weather inputs the weather table is skipped (``None``) and the
-        other five are still built.
-        """
+    def build_profiles(self) -> dict[str, DataFrame]:
+        """The three flight profiles from one committed grouping-set aggregation."""
         from aerofeat.plans import flights as fl
 
-        built: dict[str, DataFrame | None] = {}
-        built["airport_locations"] = self.build("airport_locations")
         sums = self.store.replace(fl.profile_sums(self.input("flight_records")), "flight_profile_sums")
-        for name, df in fl.profiles_from_sums(sums).items():
-            built[name] = self.store.replace(df, name)
-        if self.has_weather():
+        return {name: self.store.replace(df, name) for name, df in fl.profiles_from_sums(sums).items()}
+
+    def build_all(self) -> dict[str, DataFrame | None]:
+        """Build the six feature tables.
+
+        Independent branches (flight profiles, locations, station sums, carrier
+        names) are submitted as concurrent Spark jobs so the scans of the two
+        large tables overlap; the station match and airport weather follow
+        once their inputs are committed.  Without weather inputs the weather
+        table is skipped (``None``) and the other five are still built.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        weather = self.has_weather()
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            profiles = pool.submit(self.build_profiles)
+            locations = pool.submit(self.build, "airport_locations")
+            names = pool.submit(self.build, "carrier_names")
+            sums = pool.submit(self.build, "station_year_sums") if weather else None
+            built: dict[str, DataFrame | None] = {
+                "airport_locations": locations.result(), "carrier_names": names.result(),
+                **profiles.result()}
+            if sums is not None:
+                sums.result()
+        if weather:
             self.build("reporting_stations")
             self.build("nearest_station_match")
             built["airport_weather_stats"] = self.build("airport_weather_stats")
         else:
             built["airport_weather_stats"] = None
-        built["carrier_names"] = self.build("carrier_names")
         return {n: built[n] for n in FEATURE_TABLES}
 
     def subdir(self, *parts: str) -> str:

@@ -46,16 +46,20 @@ def reporting_stations(stations: DataFrame, readings: DataFrame,
             .join(reporters, "station_id", "left_semi"))
 
 
-def quality_readings(readings: DataFrame, first_year: int = FIRST_FEATURE_YEAR,
-                     last_year: int = LAST_FEATURE_YEAR) -> DataFrame:
-    """Readings of the climate elements that passed the quality check, in the feature years.
+def is_quality(first_year: int = FIRST_FEATURE_YEAR, last_year: int = LAST_FEATURE_YEAR):
+    """A climate element that passed the quality check, dated in the feature years.
 
     A null or empty quality flag passes; anything else, spaces included, fails.
     """
-    return (readings
-            .where(F.col("element").isin(*CLIMATE_ELEMENTS)
-                   & (F.coalesce(F.col("q_flag"), F.lit("")) == "")
-                   & year_range("obs_date", first_year, last_year))
+    return (F.col("element").isin(*CLIMATE_ELEMENTS)
+            & (F.coalesce(F.col("q_flag"), F.lit("")) == "")
+            & year_range("obs_date", first_year, last_year))
+
+
+def quality_readings(readings: DataFrame, first_year: int = FIRST_FEATURE_YEAR,
+                     last_year: int = LAST_FEATURE_YEAR) -> DataFrame:
+    """Readings of the climate elements that passed the quality check, in the feature years."""
+    return (readings.where(is_quality(first_year, last_year))
             .select("station_id", "obs_date", "element", "data_value"))
 
 
@@ -71,7 +75,8 @@ def matched_readings(quality: DataFrame, matches: DataFrame) -> DataFrame:
     return quality.join(stations, "station_id", "left_semi")
 
 
-def station_year_sums(quality: DataFrame) -> DataFrame:
+def climate_sums(quality: DataFrame) -> DataFrame:
+    """Additive climate sums per station and year over quality readings."""
     return (quality.groupBy("station_id", F.year("obs_date").cast("long").alias("flight_year"))
             .agg(*agg.climate_sums()))
 
@@ -82,7 +87,7 @@ def finish_climate(sums: DataFrame) -> DataFrame:
 
 def station_year_climate(quality: DataFrame) -> DataFrame:
     """Yearly climate per station, widened from long daily readings in one pass."""
-    return finish_climate(station_year_sums(quality))
+    return finish_climate(climate_sums(quality))
 
 
 def airport_weather_stats(climate: DataFrame, matches: DataFrame) -> DataFrame:
@@ -98,6 +103,36 @@ def airport_weather_stats(climate: DataFrame, matches: DataFrame) -> DataFrame:
                          *[F.col(c) for c in agg.CLIMATE_FEATURES])
 
 
+def station_year_sums(readings_all: DataFrame, reporting_element: str = REPORTING_ELEMENT
+                      ) -> DataFrame:
+    """Per station and calendar year, from one scan of all readings: climate sums
+    over the quality readings, their count, and the count of readings of the
+    reporting element whatever their date or flag.
+
+    Both the reporting stations and the station climate derive from this one
+    small table, so the large readings table is read once per build.
+    """
+    ok = is_quality()
+    return (readings_all
+            .groupBy("station_id", F.year("obs_date").cast("long").alias("flight_year"))
+            .agg(F.count_if(ok).alias("quality_n"),
+                 F.count_if(F.col("element") == reporting_element).alias("reporting_n"),
+                 *agg.climate_sums(ok)))
+
+
+def reporting_from_sums(stations: DataFrame, sums: DataFrame,
+                        prefix: str = REPORTING_PREFIX) -> DataFrame:
+    """Located stations with the prefix whose readings include the reporting element."""
+    reporters = sums.where(F.col("reporting_n") > 0).select("station_id").distinct()
+    return (clean_stations(stations.where(F.col("station_id").startswith(prefix)))
+            .join(reporters, "station_id", "left_semi"))
+
+
+def climate_from_sums(sums: DataFrame) -> DataFrame:
+    """Yearly climate of every station-year with at least one quality reading."""
+    return finish_climate(sums.where(F.col("quality_n") > 0))
+
+
 def airport_weather_from_readings(readings: DataFrame, locations: DataFrame,
                                   stations: DataFrame) -> DataFrame:
     """The airport weather table from raw inputs: match, filter, aggregate, re-key.

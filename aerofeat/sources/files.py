@@ -30,10 +30,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the sizes and modification times of input paths.
+    """A short digest of the paths and the status of each input path.
 
-    Used to name derived outputs after the exact inputs they were built from,
-    so a changed input never reuses an older build.
+    One status call per path (size and modification time of a file, or of a
+    folder's own entry), so it stays cheap for inputs of millions of files.
+    Derived outputs are named after it, so replacing an input file, or adding
+    or removing files of an input folder, starts a fresh build.
     """
     import hashlib
 
@@ -43,8 +45,6 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
         if not fs.exists(hpath):
             digest.update(f"{path}:missing".encode())
             continue
-        summary = fs.getContentSummary(hpath)
         status = fs.getFileStatus(hpath)
-        digest.update(f"{path}:{summary.getLength()}:{summary.getFileCount()}:"
-                      f"{status.getModificationTime()}".encode())
+        digest.update(f"{path}:{status.getLen()}:{status.getModificationTime()}".encode())
     return digest.hexdigest()[:12]

@@ -74,7 +74,7 @@ def station_climate_stream(spark: SparkSession, source_dir: str, out_root: str,
                            files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
     """Keep ``station_year_climate`` under ``out_root`` up to date from arriving readings."""
     readings = read_landing(spark, source_dir, WEATHER_READINGS, files_per_batch)
-    restated = wx.finish_climate(wx.station_year_sums(wx.quality_readings(readings)))
+    restated = wx.finish_climate(wx.climate_sums(wx.quality_readings(readings)))
     store = TableStore(spark, join_path(out_root, "tables"))
     return _start(restated, upsert_batch(store, "station_year_climate", ["station_id", "flight_year"]),
                   join_path(out_root, "checkpoints", "station_year_climate"), until_done)

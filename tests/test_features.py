@@ -170,3 +170,15 @@ def test_feature_source_from_path_and_catalog(spark, scratch):
     assert read_feature_source(spark, TableSource("s", "feature_source_view")).count() == 1
     with pytest.raises(ValueError, match="created"):
         read_feature_source(spark, FileSource("s", scratch + "/src", "created"))
+
+
+def test_single_scan_weather_sums_equal_direct_results(spark):
+    from aerofeat.plans.warehouse import Warehouse
+    from tests.conftest import data_dir
+
+    wh = Warehouse(spark, data_dir("odd"))
+    st, rd = wh.input("weather_stations"), wh.input("weather_readings")
+    sums = wx.station_year_sums(rd)
+    for a, b in [(wx.reporting_from_sums(st, sums), wx.reporting_stations(st, rd)),
+                 (wx.climate_from_sums(sums), wx.station_year_climate(wx.quality_readings(rd)))]:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
