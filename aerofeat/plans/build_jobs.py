@@ -87,6 +87,13 @@ def nearest_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).build("nearest_station_match")
 
 
+def station_pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport and reporting-station pairs within 25 km, with their distance."""
+    wh = Warehouse(spark, data_dir)
+    return wx.station_pairs_within_radius(wh.table("airport_locations"),
+                                          wh.table("reporting_stations"))
+
+
 def matched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     return wx.matched_readings(wx.quality_readings(wh.input("weather_readings")),

@@ -77,8 +77,23 @@ def held_out_auc(scored: DataFrame, score_col: str = "model_delay_risk") -> floa
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(rows)
 
 
+def evaluation(scored: DataFrame) -> DataFrame:
+    """Held-out area under the ROC curve of the model and of the blended risk."""
+    spark = scored.sparkSession
+    held_out = scored.where((F.col("split") == "held_out") & F.col("is_late").isNotNull())
+    rows = [("model_delay_risk", held_out.count(), held_out_auc(scored)),
+            ("blended_delay_risk", held_out.where(F.col("blended_delay_risk").isNotNull()).count(),
+             held_out_auc(scored, "blended_delay_risk"))]
+    return spark.createDataFrame(rows, "score string, held_out_rows long, auc double")
+
+
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the point-in-time training set and score every spine flight."""
     wh = Warehouse(spark, data_dir)
     training = training_set(wh.input("training_spine"), wh.feature_tables())
     return fit_and_score(training)
+
+
+def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the trained classifier against the blended risk."""
+    return evaluation(delay_risk_model(spark, data_dir))

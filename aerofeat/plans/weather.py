@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofeat.operators import aggregates as agg
-from aerofeat.operators.spatial import nearest_within
+from aerofeat.operators.spatial import nearest_within, pairs_within
 from aerofeat.plans.flights import FIRST_FEATURE_YEAR, LAST_FEATURE_YEAR, year_range
 
 # Longitudes above this value lost their minus sign in the station list.
@@ -69,6 +69,16 @@ def nearest_station_match(locations: DataFrame, reporting: DataFrame,
     return nearest_within(locations, reporting, "airport_id", "station_id", max_km)
 
 
+def station_pairs_within_radius(locations: DataFrame, reporting: DataFrame,
+                                max_km: float = MATCH_RADIUS_KM) -> DataFrame:
+    """Every located airport and reporting station at most ``max_km`` apart.
+
+    The candidate stations of an airport, e.g. for choosing a fallback when
+    its nearest station has a gap; pairs farther apart are never formed.
+    """
+    return pairs_within(locations, reporting, "airport_id", "station_id", max_km)
+
+
 def matched_readings(quality: DataFrame, matches: DataFrame) -> DataFrame:
     """Quality readings of the stations matched to some airport."""
     stations = matches.select("station_id").distinct()
