@@ -18,8 +18,6 @@ commit log makes the output exactly-once across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,9 +39,12 @@ def read_landing(spark: SparkSession, source_dir: str, schema, files_per_batch:
             .option("recursiveFileLookup", "true").parquet(source_dir))
 
 
-def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+def _start(stream: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
            until_done: bool) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode("update").foreachBatch(sink)
+    """Start the upserting stream; the result table exists (empty) before any batch."""
+    if not store.exists(name):
+        store.replace(stream.sparkSession.createDataFrame([], stream.schema), name)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(upsert_batch(store, name, keys))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -56,7 +57,7 @@ def origin_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
     sums = fl.origin_sums(fl.valid_flights(flights))
     restated = fl.finish_origin(sums)
     store = TableStore(spark, join_path(out_root, "tables"))
-    return _start(restated, upsert_batch(store, "airport_origin_stats", ["airport_id", "flight_year"]),
+    return _start(restated, store, "airport_origin_stats", ["airport_id", "flight_year"],
                   join_path(out_root, "checkpoints", "airport_origin_stats"), until_done)
 
 
@@ -66,7 +67,7 @@ def carrier_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
     flights = read_landing(spark, source_dir, FLIGHT_RECORDS, files_per_batch)
     restated = fl.finish_carrier(fl.carrier_sums(fl.valid_flights(flights)))
     store = TableStore(spark, join_path(out_root, "tables"))
-    return _start(restated, upsert_batch(store, "carrier_stats", ["carrier_id", "flight_year"]),
+    return _start(restated, store, "carrier_stats", ["carrier_id", "flight_year"],
                   join_path(out_root, "checkpoints", "carrier_stats"), until_done)
 
 
@@ -76,7 +77,7 @@ def station_climate_stream(spark: SparkSession, source_dir: str, out_root: str,
     readings = read_landing(spark, source_dir, WEATHER_READINGS, files_per_batch)
     restated = wx.finish_climate(wx.climate_sums(wx.quality_readings(readings)))
     store = TableStore(spark, join_path(out_root, "tables"))
-    return _start(restated, upsert_batch(store, "station_year_climate", ["station_id", "flight_year"]),
+    return _start(restated, store, "station_year_climate", ["station_id", "flight_year"],
                   join_path(out_root, "checkpoints", "station_year_climate"), until_done)
 
 
