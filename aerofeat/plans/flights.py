@@ -23,10 +23,6 @@ MIN_ROUTE_FLIGHTS = 50
 ROUTE_STAMP = "1988-01-01 00:00:00"
 NO_CODE = "\\N"  # directory marker for an airport without an IATA code
 
-VALID_COLUMNS = ["flight_date", "flight_year", "origin", "dest", "unique_carrier",
-                 "arr_delay", "distance", "crs_elapsed_time"]
-
-
 def year_range(col: str, first_year: int, last_year: int):
     """``first_year <= year(col) <= last_year`` as a half-open date range.
 
@@ -174,7 +170,9 @@ def carrier_names(carriers: DataFrame) -> DataFrame:
 def with_display_name(df: DataFrame, names: DataFrame, code: str, name: str = "name",
                       names_code: str = "carrier_id", names_name: str = "carrier_name"
                       ) -> DataFrame:
-    """Add ``name``: the directory name of ``code``, or the code when unknown."""
+    """Add ``name``: the directory name of ``code``, or the code itself when the
+    directory lacks it (null when the code is null).  The directory is a small
+    dimension, joined by broadcast under the size limit."""
     lookup = names.select(F.col(names_code).alias("_code"), F.col(names_name).alias("_name"))
     joined = df.join(lookup, df[code] == lookup["_code"], "left")
     return joined.withColumn(name, F.coalesce(F.col("_name"), F.col(code))).drop("_code", "_name")

@@ -9,6 +9,7 @@ from aerofeat.functions import risk as rk
 from aerofeat.functions.keys import route_dest, route_origin
 from aerofeat.functions.rounding import round_half_up_js
 from aerofeat.operators.latest import latest_per_key
+from aerofeat.plans.flights import with_display_name
 from aerofeat.plans.store import DELAY_SERVICE, ENTITY_KEYS
 
 RATE_FEATURES = ("origin_delay_rate_15", "carrier_delay_rate_15", "route_delay_rate_15")
@@ -22,14 +23,11 @@ def score(looked_up: DataFrame, carriers: DataFrame) -> DataFrame:
     The risk is the mean of the non-null origin, carrier and route delay
     rates, each widened from its served 32-bit value; weather takes no part.
     """
-    names = carriers.select(F.col("carrier_id").alias("_code"), F.col("carrier_name").alias("_name"))
-    joined = looked_up.join(names, looked_up["carrier_id"] == names["_code"], "left")
-    return joined.select(
+    named = with_display_name(looked_up, carriers, "carrier_id", name="carrier_name")
+    return named.select(
         *looked_up.columns,
         rk.blended_risk(*[F.col(c) for c in RATE_FEATURES]).alias("blended_delay_risk"),
-        F.when(F.col("carrier_id").isNotNull(), F.coalesce(F.col("_name"), F.col("carrier_id")))
-        .alias("carrier_name"),
-        F.col("flight_year").alias("year"))
+        "carrier_name", F.col("flight_year").alias("year"))
 
 
 def risk_bands(scores: DataFrame) -> DataFrame:

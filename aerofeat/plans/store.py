@@ -45,9 +45,6 @@ class FeatureView:
     def int_features(self) -> list[str]:
         return [n for n, t in self.features if isinstance(t, T.IntegralType)]
 
-    def float_features(self) -> list[str]:
-        return [n for n, t in self.features if not isinstance(t, T.IntegralType)]
-
 
 @dataclass(frozen=True)
 class FeatureService:

@@ -141,15 +141,3 @@ def reporting_from_sums(stations: DataFrame, sums: DataFrame,
 def climate_from_sums(sums: DataFrame) -> DataFrame:
     """Yearly climate of every station-year with at least one quality reading."""
     return finish_climate(sums.where(F.col("quality_n") > 0))
-
-
-def airport_weather_from_readings(readings: DataFrame, locations: DataFrame,
-                                  stations: DataFrame) -> DataFrame:
-    """The airport weather table from raw inputs: match, filter, aggregate, re-key.
-
-    Readings are reduced to the matched stations before the aggregation, so the
-    large table is aggregated only where a result is needed.
-    """
-    matches = nearest_station_match(locations, reporting_stations(stations, readings))
-    climate = station_year_climate(matched_readings(quality_readings(readings), matches))
-    return airport_weather_stats(climate, matches)

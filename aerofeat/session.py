@@ -80,11 +80,4 @@ def join_path(*parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file checks in local runs."""
-    if path.startswith("file:"):
-        return path[5:] if not path.startswith("file://") else path[7:]
-    return path
-
-
-__all__ = ["local_session", "work_dir", "join_path", "local_path"]
+__all__ = ["local_session", "work_dir", "join_path"]
