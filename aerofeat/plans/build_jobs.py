@@ -8,13 +8,17 @@ exactly what later jobs read.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerofeat.plans import flights as fl
 from aerofeat.plans import weather as wx
 from aerofeat.plans.warehouse import FEATURE_TABLES, Warehouse
-from aerofeat.sources.tables import TableStore
+from aerofeat.session import join_path
+from aerofeat.sources import files
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
@@ -133,25 +137,35 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None],
                   out_dir: str) -> DataFrame:
-    """Write each table to its own folder under ``out_dir``, as a new version.
-
-    A table that is missing or fails to write is reported with ``exported``
-    false and a null count; the others are still written.  Every write is a
-    distributed Parquet write, so no table passes through a single machine.
+    """Write each table to its own Parquet folder, named after it, in a new export run.
+
+    Every export writes a fresh run folder ``<out_dir>/export-<sequence>``
+    holding one folder per table, so an export never overwrites one that is
+    being read and ``latest_export`` finds the newest.  A table that is missing
+    or fails to write is reported with ``exported`` false and a null count; the
+    others are still written.  Every write is a distributed Parquet write, so
+    no table passes through a single machine.
     """
-    target = TableStore(spark, out_dir)
+    run = join_path(out_dir, f"export-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     rows = []
     for name, df in tables.items():
         try:
             if df is None:
                 raise FileNotFoundError(name)
-            written = target.replace(df, name)
-            rows.append((name, written.count(), True))
+            path = join_path(run, name)
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((name, spark.read.parquet(path).count(), True))
         except Exception:  # report the failed table and go on with the others
             rows.append((name, None, False))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
+def latest_export(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest export run folder under ``out_dir``, if any."""
+    runs = [r for r in files.list_dirs(spark, out_dir) if r.startswith("export-")]
+    return join_path(out_dir, runs[-1]) if runs else None
+
+
 def export_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     """Export the six derived tables to Parquet folders for the serving side."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerofeat.plans import scoring as sc
 from aerofeat.plans import store as fs
-from aerofeat.plans.store_jobs import service_snapshots
+from aerofeat.plans.store_jobs import long_service_tables, service_snapshots
 from aerofeat.plans.warehouse import Warehouse
 
 
@@ -21,15 +21,25 @@ def entity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.entity_rows(Warehouse(spark, data_dir).input("score_requests"))
 
 
-def scored(wh: Warehouse) -> DataFrame:
+def scored(wh: Warehouse, layout: str = "wide") -> DataFrame:
+    """Scored requests, looked up from the wide snapshots or the long per-feature layout."""
     rows = fs.entity_rows(wh.input("score_requests"))
-    looked_up = fs.lookup(rows, service_snapshots(wh))
+    if layout == "wide":
+        looked_up = fs.lookup(rows, service_snapshots(wh))
+    elif layout == "long":
+        looked_up = fs.lookup_long(rows, long_service_tables(wh))
+    else:
+        raise ValueError(f"unknown serving layout {layout!r}")
     return sc.score(looked_up, wh.table("carrier_names"))
 
 
-def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with its 22 served features, blended risk and carrier name."""
-    return scored(Warehouse(spark, data_dir))
+def score_flights(spark: SparkSession, data_dir: str, layout: str = "wide") -> DataFrame:
+    """Every request with its 22 served features, blended risk and carrier name.
+
+    ``layout`` picks where the features are read from: the wide snapshots or the
+    long per-feature layout; both give the same rows.
+    """
+    return scored(Warehouse(spark, data_dir), layout)
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,26 @@ def test_publish_to_embedded_jdbc_database(spark, scratch):
                                    jdbc_driver="org.apache.derby.jdbc.EmbeddedDriver", prefix="t")
     same(serving.publish(snap, "origin", target), snap)
     same(serving.publish(snap, "origin", target), snap)
+
+
+def test_export_writes_plain_table_folders_and_reports_failures(spark, scratch):
+    from aerofeat.plans import build_jobs
+
+    d = data_dir("sf0.001")
+    wh = Warehouse(spark, d)
+    tables = {"airport_locations": wh.table("airport_locations"), "missing": None}
+    report = {r.table_name: (r.row_count, r.exported)
+              for r in build_jobs.export_tables(spark, tables, scratch).collect()}
+    assert report == {"airport_locations": (tables["airport_locations"].count(), True),
+                      "missing": (None, False)}
+    run = build_jobs.latest_export(spark, scratch)
+    back = spark.read.parquet(run + "/airport_locations")
+    assert back.columns == tables["airport_locations"].columns
+    same(back, tables["airport_locations"])
+
+
+def test_scoring_from_long_layout_equals_wide(spark):
+    from aerofeat.plans import scoring_jobs
+
+    d = data_dir("sf0.001")
+    same(scoring_jobs.score_flights(spark, d, layout="long"), scoring_jobs.score_flights(spark, d))
