@@ -26,3 +26,19 @@ def test_query_matches_reference_sql(spark, query):
     cols, expected = oracle_rows(d, query)
     assert result.columns == cols
     assert_same_rows(result.collect(), expected)
+
+
+ODD_QUERIES = ["airport_origin_stats", "carrier_stats", "route_stats", "airport_locations",
+               "station_year_climate", "airport_weather_stats", "nearest_station_match",
+               "score_flights", "training_set", "point_in_time_join", "materialize_snapshot",
+               "latest_scores", "compare_years", "latency_summary", "carrier_display_names"]
+
+
+@pytest.mark.parametrize("query", ODD_QUERIES)
+def test_query_matches_reference_sql_on_odd_rows(spark, query):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    d = data_dir("odd")
+    result = job(query)(spark, d)
+    cols, expected = oracle_rows(d, query)
+    assert result.columns == cols
+    assert_same_rows(result.collect(), expected)

@@ -49,3 +49,15 @@ def test_scoring_broadcasts_snapshots_and_never_shuffles_requests(spark):
     text = plan_text(scoring_jobs.score_flights(spark, data_dir("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 5
     assert "SortMergeJoin" not in text
+
+
+def test_hot_keys_are_spread_over_time_buckets_and_combined_map_side(spark):
+    d = data_dir("sf0.001")
+    pit = plan_text(store_jobs.point_in_time_join(spark, d))
+    # the as-of window is partitioned by key and time bucket, not by key alone
+    exchange = pit.split("hashpartitioning(_k0#")[1].split(")")[0]
+    assert ", _b#" in exchange
+    latency = plan_text(fleet_jobs.latency_summary(spark, d))
+    assert latency.count("partial_") >= 2
+    profiles = plan_text(fl.profile_sums(Warehouse(spark, d).input("flight_records")))
+    assert "Expand" in profiles and "partial_sum" in profiles
