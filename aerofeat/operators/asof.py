@@ -84,14 +84,14 @@ def asof_join(spine: DataFrame, features: DataFrame, keys: Sequence[str],
                            *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tie_breakers)],
                            *[F.col(c).alias(f"_f_{c}") for c in feature_cols])
 
-    feats = (features
-             .where(F.col(feature_ts).isNotNull()
-                    & F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys) or "TRUE"))
+    usable = F.col(feature_ts).isNotNull()
+    for k in keys:
+        usable = usable & F.col(k).isNotNull()
+    feats = (features.where(usable)
              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                      _bucket(feature_ts, bucket_days).alias("_b"),
                      F.col(feature_ts).alias("_t"), F.lit(0).alias("_kind"),
-                     F.lit(None).cast(spine.select(F.struct(*spine_cols)).schema[0].dataType)
-                     .alias("_spine"),
+                     F.lit(None).cast(spine.schema).alias("_spine"),
                      feat_struct.alias("_feat")))
     feat_type = feats.schema["_feat"].dataType
     spines = spine.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],

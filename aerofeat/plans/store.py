@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerofeat.functions.keys import route_key
 from aerofeat.operators.asof import asof_join, asof_join_unique
 from aerofeat.operators.latest import latest_per_key
 from aerofeat.sources.tables import SchemaMismatch
@@ -166,8 +167,6 @@ def from_long(long_rows: DataFrame, view: FeatureView) -> DataFrame:
 
 def entity_rows(requests: DataFrame) -> DataFrame:
     """The four entity keys of each scoring request, codes kept exactly as sent."""
-    from aerofeat.functions.keys import route_key
-
     return requests.select(
         "request_id", F.col("origin").alias("airport_id"), F.col("carrier").alias("carrier_id"),
         route_key(F.col("origin"), F.col("dest")).alias("route_id"),
@@ -203,8 +202,10 @@ def lookup_long(rows: DataFrame, long_tables: dict[str, DataFrame],
     """
     out = rows
     for view in service.views:
-        wanted = rows.select(*view.keys).where(
-            F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in view.keys))).distinct()
+        present = F.lit(True)
+        for k in view.keys:
+            present = present & F.col(k).isNotNull()
+        wanted = rows.select(*view.keys).where(present).distinct()
         picked = long_tables[view.name].join(wanted, list(view.keys), "left_semi")
         wide = from_long(picked, view)
         renamed = wide.select(*[F.col(k).alias(f"_{view.name}_{k}") for k in view.keys],
