@@ -141,6 +141,35 @@ def merge_into_snapshot(snapshot: DataFrame, source: DataFrame, view: FeatureVie
     return latest_per_key(combined, view.keys, order, payload)
 
 
+def step_winners(source: DataFrame, view: FeatureView, first_year: int, last_year: int
+                 ) -> DataFrame:
+    """Winning version per key and yearly step, from one pass over the source.
+
+    Step Y holds rows stamped in (Y-01-01, (Y+1)-01-01]; the first step also
+    holds rows stamped exactly at its start.  Merging the steps in order gives
+    the snapshot over [first_year-01-01, (last_year+1)-01-01].
+    """
+    ts = F.col(view.timestamp)
+    start = F.lit(f"{first_year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{last_year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    just_before = F.timestamp_add("MICROSECOND", F.lit(-1), ts)
+    step = F.greatest(F.year(just_before), F.lit(first_year)).cast("int")
+    rows = source.where((ts >= start) & (ts <= end)).withColumn("_step", step)
+    order = snapshot_order(view)
+    payload = [c for c in source.columns if c not in view.keys and c not in order]
+    return latest_per_key(rows, [*view.keys, "_step"], order, payload)
+
+
+def merge_step(snapshot: DataFrame, winners: DataFrame, view: FeatureView, step: int
+               ) -> DataFrame:
+    """The snapshot after merging one yearly step's winners; newer versions win."""
+    order = snapshot_order(view)
+    newer = winners.where(F.col("_step") == step).drop("_step")
+    combined = snapshot.unionByName(newer.select(*snapshot.columns))
+    payload = [c for c in snapshot.columns if c not in view.keys and c not in order]
+    return latest_per_key(combined, view.keys, order, payload)
+
+
 def to_long(snapshot: DataFrame, view: FeatureView) -> DataFrame:
     """One row per entity key and feature name, as an online store holds it.
 

@@ -7,8 +7,6 @@ written is always safe and the previous snapshot stays readable.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,35 +70,33 @@ def materialize_incremental(spark: SparkSession, data_dir: str,
     return store.replace(merged, name)
 
 
-def _year_start(year: int) -> str:
-    return f"{year:04d}-01-01 00:00:00"
-
-
 def materialize_backfill_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a snapshot one year of rows at a time, resuming after the last completed year.
 
-    Each step commits its snapshot as table ``step_<year>``; a committed step
-    is the record of progress, so a stopped run resumes after it.
+    The source is read once: the winning version per airport and yearly step
+    is computed in one aggregation and committed, so each sequential step
+    merges only a small table.  Each step commits its snapshot as table
+    ``step_<year>``; a committed step is the record of progress, so a stopped
+    run resumes after it.
     """
     wh = Warehouse(spark, data_dir)
-    store = TableStore(spark, wh.subdir("backfill", fs.ORIGIN_LOG_VIEW.name))
+    view = fs.ORIGIN_LOG_VIEW
+    store = TableStore(spark, wh.subdir("backfill", view.name))
     source = wh.input("origin_feature_log")
+    winners = store.read_or_none("step_winners")
+    if winners is None:
+        winners = store.replace(
+            fs.step_winners(source, view, BACKFILL_YEARS[0], BACKFILL_YEARS[-1]), "step_winners")
     done = [y for y in BACKFILL_YEARS if store.exists(f"step_{y}")]
     last = max(done) if done else None
     if last is None:
-        snapshot = spark.createDataFrame([], source.schema)
+        snapshot = spark.createDataFrame([], winners.drop("_step").schema)
     else:
         snapshot = store.read(f"step_{last}")
     for year in BACKFILL_YEARS:
         if last is not None and year <= last:
             continue
-        lower = _year_start(year)
-        if year == BACKFILL_YEARS[0]:
-            # The first step also takes rows stamped exactly at its start.
-            lower = (dt.datetime.fromisoformat(lower) - dt.timedelta(microseconds=1)).isoformat(" ")
-        merged = fs.merge_into_snapshot(snapshot, source, fs.ORIGIN_LOG_VIEW, lower,
-                                        _year_start(year + 1))
-        snapshot = store.replace(merged, f"step_{year}")
+        snapshot = store.replace(fs.merge_step(snapshot, winners, view, year), f"step_{year}")
     return snapshot
 
 

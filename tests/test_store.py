@@ -44,21 +44,31 @@ def test_incremental_and_backfill_equal_full_snapshot(spark):
 def test_backfill_resumes_after_last_committed_year(spark):
     d = data_dir("sf0.001")
     wh = Warehouse(spark, d)
-    store = TableStore(spark, wh.subdir("backfill", fs.ORIGIN_LOG_VIEW.name))
+    view = fs.ORIGIN_LOG_VIEW
+    store = TableStore(spark, wh.subdir("backfill", view.name))
     source = wh.input("origin_feature_log")
-    # A stopped run that committed steps up to 1995 only.
-    snapshot = spark.createDataFrame([], source.schema)
-    snapshot = store.replace(fs.merge_into_snapshot(snapshot, source, fs.ORIGIN_LOG_VIEW,
-                                                    "1987-12-31 23:59:59.999999", "1989-01-01 00:00:00"),
-                             "step_1988")
-    for year in range(1989, 1996):
-        snapshot = store.replace(fs.merge_into_snapshot(snapshot, source, fs.ORIGIN_LOG_VIEW,
-                                                        f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"),
-                                 f"step_{year}")
+    # A stopped run that committed the winners and the steps up to 1995 only.
+    winners = store.replace(fs.step_winners(source, view, 1988, 2008), "step_winners")
+    snapshot = spark.createDataFrame([], winners.drop("_step").schema)
+    for year in range(1988, 1996):
+        snapshot = store.replace(fs.merge_step(snapshot, winners, view, year), f"step_{year}")
     resumed = store_jobs.materialize_backfill_by_year(spark, d)
     same(resumed, store_jobs.snapshot_of_log(wh))
 
 
+def test_yearly_steps_equal_range_merges(spark):
+    log = Warehouse(spark, data_dir("sf0.01")).input("origin_feature_log")
+    view = fs.ORIGIN_LOG_VIEW
+    winners = fs.step_winners(log, view, 1988, 2008)
+    by_steps = spark.createDataFrame([], winners.drop("_step").schema)
+    by_ranges = spark.createDataFrame([], log.schema)
+    for year in (1988, 1989, 1990):
+        by_steps = fs.merge_step(by_steps, winners, view, year)
+        lower = "1987-12-31 23:59:59.999999" if year == 1988 else f"{year}-01-01 00:00:00"
+        by_ranges = fs.merge_into_snapshot(by_ranges, log, view, lower, f"{year + 1}-01-01 00:00:00")
+    same(by_steps, by_ranges)
+
+
 def test_long_layout_round_trips(spark):
     d = data_dir("sf0.01")
     snap = store_jobs.materialize_snapshot(spark, d)
