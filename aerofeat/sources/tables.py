@@ -120,5 +120,9 @@ class TableStore:
         return None if path is None else self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` as a whole and return the committed table."""
-        return self.spark.read.parquet(self.write(df, name))
+        """Replace table ``name`` as a whole and return the committed table.
+
+        The committed files are read back with the schema just written, which
+        skips schema discovery.
+        """
+        return self.spark.read.schema(df.schema).parquet(self.write(df, name))
