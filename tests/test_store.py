@@ -167,3 +167,19 @@ def test_scoring_from_long_layout_equals_wide(spark):
 
     d = data_dir("sf0.001")
     same(scoring_jobs.score_flights(spark, d, layout="long"), scoring_jobs.score_flights(spark, d))
+
+
+def test_build_without_weather_inputs_reports_null_weather_table(spark, scratch):
+    import shutil
+    from pathlib import Path
+
+    from aerofeat.plans import build_jobs
+
+    source = Path(data_dir("sf0.001"))
+    for name in ("flight_records", "airport_directory", "carrier_directory"):
+        shutil.copy(source / f"{name}.parquet", Path(scratch) / f"{name}.parquet")
+    built = {r.table_name: r.row_count for r in build_jobs.build_feature_tables(spark, scratch).collect()}
+    assert built["airport_weather_stats"] is None
+    assert all(built[n] is not None and built[n] > 0 for n in built if n != "airport_weather_stats")
+    audit = {r.table_name: r.row_count for r in build_jobs.table_row_counts(spark, scratch).collect()}
+    assert audit["airport_weather_stats"] is None and audit["flights"] > 0
