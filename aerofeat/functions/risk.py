@@ -42,6 +42,7 @@ def risk_band(risk: Column) -> Column:
 
 
 def clamp01(x: Column) -> Column:
+    """Limit a value to [0, 1]."""
     return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
 
 
@@ -51,8 +52,10 @@ def severity(value: Column, full_scale: float) -> Column:
 
 
 def celsius_to_whole_fahrenheit(c: Column) -> Column:
+    """Degrees Celsius as whole degrees Fahrenheit, halves rounded up."""
     return round_half_up_js(c.cast("double") * 9 / 5 + 32)
 
 
 def whole_percent(risk: Column) -> Column:
+    """A 0..1 risk as whole percent, halves rounded up."""
     return round_half_up_js(risk * 100)

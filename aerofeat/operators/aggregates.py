@@ -32,6 +32,7 @@ DELAY_SUMS = {
 
 
 def delay_sums(names: Sequence[str] = tuple(DELAY_SUMS)) -> list[Column]:
+    """The named additive sums over valid flights, as aggregate columns."""
     return [DELAY_SUMS[n]().alias(n) for n in names]
 
 
@@ -123,4 +124,5 @@ def climate_sums(ok: Column | None = None) -> list[Column]:
 
 
 def climate_features() -> list[Column]:
+    """The nine climate features from merged climate sums."""
     return [make().alias(name) for name, make in CLIMATE_FEATURES.items()]

@@ -77,9 +77,12 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str,
     group_info = [*keys, "_n", *extra_names, *[f"_k{i}" for i in range(len(targets))]]
     bounded = stats.select(*keys, "_n", *extra_names, *bounds)
 
+    def entry(i: int, value) -> Column:
+        return F.struct(F.lit(i).alias("t"), value.cast("double").alias("v"))
+
     entries = F.array(*[
-        F.when(F.col("_v") < F.col(f"_lo{i}"), F.struct(F.lit(i).alias("t"), F.lit(None).cast("double").alias("v")))
-        .when(F.col("_v") <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("t"), F.col("_v").cast("double").alias("v")))
+        F.when(F.col("_v") < F.col(f"_lo{i}"), entry(i, F.lit(None)))
+        .when(F.col("_v") <= F.col(f"_hi{i}"), entry(i, F.col("_v")))
         for i in range(len(targets))])
     counted = (vals.join(bounded, keys, "inner")
                .select(*group_info, F.explode(F.array_compact(entries)).alias("_e"))

@@ -65,24 +65,29 @@ def airport_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flying carrier code with its display name and whether the directory lists it."""
     wh = Warehouse(spark, data_dir)
     return fl.carrier_display_names(wh.input("flight_records"), wh.input("carrier_directory"))
 
 
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin and year: valid flights and an estimate of distinct destinations."""
     return fl.approx_distinct_destinations(Warehouse(spark, data_dir).input("flight_records"))
 
 
 def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations usable for distances: located, with lost longitude signs repaired."""
     return wx.clean_stations(Warehouse(spark, data_dir).input("weather_stations"))
 
 
 def reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located US stations that ever reported a daily maximum temperature."""
     wh = Warehouse(spark, data_dir)
     return wx.reporting_stations(wh.input("weather_stations"), wh.input("weather_readings"))
 
 
 def quality_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings fit for climate features: wanted elements, passed check, feature years."""
     return wx.quality_readings(Warehouse(spark, data_dir).input("weather_readings"))
 
 
@@ -99,12 +104,14 @@ def station_pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def matched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality readings of only the stations matched to an airport."""
     wh = Warehouse(spark, data_dir)
     return wx.matched_readings(wx.quality_readings(wh.input("weather_readings")),
                                wh.table("nearest_station_match"))
 
 
 def station_year_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly climate of every station, widened from daily readings."""
     wh = Warehouse(spark, data_dir)
     return wx.station_year_climate(wx.quality_readings(wh.input("weather_readings")))
 

@@ -49,6 +49,7 @@ def valid_flights(flights: DataFrame, first_year: int = FIRST_FEATURE_YEAR,
 
 
 def origin_sums(valid: DataFrame) -> DataFrame:
+    """Additive delay sums per origin airport and year over valid flights."""
     return (valid.where(F.col("origin").isNotNull())
             .groupBy(F.col("origin").alias("airport_id"), "flight_year")
             .agg(*agg.delay_sums(["n", "delay_sum", "late_n", "distance_sum", "distance_n",
@@ -56,29 +57,34 @@ def origin_sums(valid: DataFrame) -> DataFrame:
 
 
 def carrier_sums(valid: DataFrame) -> DataFrame:
+    """Additive delay sums per carrier and year over valid flights."""
     return (valid.where(F.col("unique_carrier").isNotNull())
             .groupBy(F.col("unique_carrier").alias("carrier_id"), "flight_year")
             .agg(*agg.delay_sums(["n", "delay_sum", "late_n", "ontime_n"])))
 
 
 def route_sums(valid: DataFrame) -> DataFrame:
+    """Additive delay sums per directed route over valid flights of all years."""
     return (valid.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
             .groupBy(route_key(F.col("origin"), F.col("dest")).alias("route_id"))
             .agg(*agg.delay_sums(["n", "delay_sum", "late_n", "distance_sum", "distance_n"])))
 
 
 def finish_origin(sums: DataFrame) -> DataFrame:
+    """Origin profile rows from merged sums, stamped 1 January of the next year."""
     return agg.finish(sums, [F.col("airport_id"), F.col("flight_year")],
                       agg.availability_after_year(F.col("flight_year")), agg.ORIGIN_FEATURES)
 
 
 def finish_carrier(sums: DataFrame) -> DataFrame:
+    """Carrier profile rows from merged sums, stamped 1 January of the next year."""
     return agg.finish(sums, [F.col("carrier_id"), F.col("flight_year")],
                       agg.availability_after_year(F.col("flight_year")), agg.CARRIER_FEATURES)
 
 
 def finish_route(sums: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS,
                  stamp: str = ROUTE_STAMP) -> DataFrame:
+    """Route profile rows from merged sums, kept from ``min_flights`` on, with a fixed stamp."""
     kept = sums.where(F.col("n") >= min_flights)
     return agg.finish(kept, [F.col("route_id")], agg.fixed_time(stamp), agg.ROUTE_FEATURES)
 

@@ -31,6 +31,7 @@ def score(looked_up: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def risk_bands(scores: DataFrame) -> DataFrame:
+    """Each score's display band: Low, Moderate, Elevated, High or no data."""
     return scores.select("request_id", "blended_delay_risk",
                          rk.risk_band(F.col("blended_delay_risk")).alias("risk_band"))
 
@@ -77,6 +78,7 @@ def route_endpoints(scores: DataFrame, locations: DataFrame, served: DataFrame)
 
 
 def route_key_split(routes: DataFrame) -> DataFrame:
+    """Origin and destination codes recovered from route keys."""
     return routes.select("route_id", route_origin(F.col("route_id")).alias("origin"),
                          route_dest(F.col("route_id")).alias("dest"))
 

@@ -43,18 +43,22 @@ def score_flights(spark: SparkSession, data_dir: str, layout: str = "wide") -> D
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored request's blended risk and display band."""
     return sc.risk_bands(scored(Warehouse(spark, data_dir)))
 
 
 def report_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored requests in whole degrees Fahrenheit and whole percent risk."""
     return sc.report_units(scored(Warehouse(spark, data_dir)))
 
 
 def feature_vector_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per scored request with keys, features and risk."""
     return sc.feature_vector_json(scored(Warehouse(spark, data_dir)))
 
 
 def route_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map arcs of scored routes whose two ends are located and served."""
     wh = Warehouse(spark, data_dir)
     locations = wh.table("airport_locations")
     served = sc.served_airports(wh.table("airport_origin_stats"), locations)
@@ -62,14 +66,17 @@ def route_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_key_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin and destination of every route in the route profile."""
     return sc.route_key_split(Warehouse(spark, data_dir).table("route_stats"))
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last pinned score per session, route, carrier and year."""
     return sc.latest_scores(Warehouse(spark, data_dir).input("score_pins"))
 
 
 def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pinned yearly risks against the flight's first pinned score, in whole points."""
     return sc.compare_years(sc.latest_scores(Warehouse(spark, data_dir).input("score_pins")))
 
 
@@ -78,8 +85,10 @@ def _training(wh: Warehouse) -> DataFrame:
 
 
 def risk_calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of training flights per band of the blended risk."""
     return sc.risk_calibration_by_band(_training(Warehouse(spark, data_dir)))
 
 
 def route_feature_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per event year whose route features include later flights."""
     return sc.route_feature_leakage(_training(Warehouse(spark, data_dir)))

@@ -112,6 +112,7 @@ def _in_range(df: DataFrame, ts: str, start: str | None, end: str | None,
 
 
 def snapshot_order(view: FeatureView) -> list[str]:
+    """Columns ordering versions of a key: the version order, else the timestamp."""
     return list(view.version_order) or [view.timestamp]
 
 

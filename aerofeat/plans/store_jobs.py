@@ -35,6 +35,7 @@ def view_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_of_log(wh: Warehouse, start: str = MATERIALIZE_START,
                     end: str = MATERIALIZE_END) -> DataFrame:
+    """The origin feature log materialized over [start, end] (lazy)."""
     return fs.materialize(wh.input("origin_feature_log"), fs.ORIGIN_LOG_VIEW, start, end)
 
 
@@ -45,6 +46,7 @@ def materialize_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_log_snapshot(wh: Warehouse) -> DataFrame:
+    """The committed origin snapshot, materialized first when there is none."""
     snap = _serving(wh).read_or_none(fs.ORIGIN_LOG_VIEW.name)
     if snap is None:
         snap = _serving(wh).replace(snapshot_of_log(wh), fs.ORIGIN_LOG_VIEW.name)

@@ -21,6 +21,7 @@ CLIMATE_ELEMENTS = ("TMAX", "TMIN", "PRCP", "SNOW", "AWND", "WT01", "WT03")
 
 
 def repaired_longitude(lon):
+    """Negate longitudes above 100, which lost their minus sign."""
     return F.when(lon > F.lit(LOST_SIGN_ABOVE), -lon).otherwise(lon)
 
 
@@ -92,6 +93,7 @@ def climate_sums(quality: DataFrame) -> DataFrame:
 
 
 def finish_climate(sums: DataFrame) -> DataFrame:
+    """Climate rows from merged station-year sums."""
     return sums.select("station_id", "flight_year", *agg.climate_features())
 
 

@@ -17,6 +17,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 

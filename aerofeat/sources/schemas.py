@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, L, D, TS, DT, F32, B = (T.StringType(), T.LongType(), T.DoubleType(),
-                           T.TimestampNTZType(), T.DateType(), T.FloatType(),
-                           T.BooleanType())
+S, L, D, TS, DT = (T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType(),
+                   T.DateType())
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct type of nullable fields."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 

@@ -70,6 +70,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether raw table ``name`` exists in ``data_dir``."""
     try:
         input_path(spark, data_dir, name)
         return True

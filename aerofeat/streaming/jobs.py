@@ -35,6 +35,7 @@ SCORED_COLUMNS = ["request_id", "airport_id", "carrier_id", "route_id", "flight_
 
 
 def read_landing(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
+    """A file stream over a landing folder, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(source_dir))
 
