@@ -103,6 +103,13 @@ def station_pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame
                                           wh.table("reporting_stations"))
 
 
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport-year with delay statistics: whether weather exists, and why not."""
+    wh = Warehouse(spark, data_dir)
+    return wx.weather_coverage(wh.table("airport_origin_stats"), wh.table("nearest_station_match"),
+                               wx.climate_from_sums(wh.table("station_year_sums")))
+
+
 def matched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality readings of only the stations matched to an airport."""
     wh = Warehouse(spark, data_dir)
