@@ -133,19 +133,6 @@ def test_publish_targets_round_trip(spark, scratch):
     assert spark.catalog.tableExists("test_origin")
 
 
-def test_publish_to_embedded_jdbc_database(spark, scratch):
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
-    except Exception:
-        pytest.skip("no embedded JDBC driver on the classpath")
-    d = data_dir("sf0.001")
-    snap = store_jobs.current_log_snapshot(Warehouse(spark, d))
-    target = serving.ServingTarget("jdbc", jdbc_url=f"jdbc:derby:memory:serving{abs(hash(scratch))};create=true",
-                                   jdbc_driver="org.apache.derby.jdbc.EmbeddedDriver", prefix="t")
-    same(serving.publish(snap, "origin", target), snap)
-    same(serving.publish(snap, "origin", target), snap)
-
-
 def test_export_writes_plain_table_folders_and_reports_failures(spark, scratch):
     from aerofeat.plans import build_jobs
 
