@@ -17,8 +17,11 @@ _WORK_SUBDIR = "aerofeat"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "aerofeat") -> SparkSession:
-    """A local[cores] session with adaptive execution and a UTC clock."""
+                  app_name: str = "aerofeat", conf: dict[str, str] | None = None) -> SparkSession:
+    """A local[cores] session with adaptive execution and a UTC clock.
+
+    ``conf`` adds or overrides settings, e.g. ``spark.sql.warehouse.dir``.
+    """
     parts = shuffle_partitions or cores
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -33,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
