@@ -24,12 +24,18 @@ def upsert_batch(store: TableStore, name: str, keys: Sequence[str]
     keys = list(keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_or_none(name)
-        if current is None:
-            merged = batch
-        else:
-            untouched = current.join(batch.select(*keys), keys, "left_anti")
-            merged = untouched.unionByName(batch.select(*current.columns))
-        store.replace(merged, name)
+        # The restated rows are used twice (keys to drop, rows to add); keep the
+        # small batch so the stateful aggregation behind it runs once.
+        restated = batch.persist()
+        try:
+            current = store.read_or_none(name)
+            if current is None:
+                merged = restated
+            else:
+                untouched = current.join(restated.select(*keys), keys, "left_anti")
+                merged = untouched.unionByName(restated.select(*current.columns))
+            store.replace(merged, name)
+        finally:
+            restated.unpersist()
 
     return apply
