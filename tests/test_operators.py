@@ -157,3 +157,30 @@ def test_order_statistics_exact_on_small_and_banded_groups(spark):
         assert got[g]["_mid_lo"] == vals[(n - 1) // 2]
         assert got[g]["_mid_hi"] == vals[n // 2]
         assert got[g]["p95"] == vals[int(np.floor(0.95 * (n - 1)))]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from aerofeat.plans import flights as fl
+    from aerofeat.plans import store as fs
+    from aerofeat.plans.warehouse import Warehouse
+    from tests.conftest import data_dir
+
+    wh = Warehouse(spark, data_dir("odd"))
+    flights, spine, log = wh.input("flight_records"), wh.input("training_spine"), wh.input("origin_feature_log")
+    spine = spine.select("spine_id", "airport_id", "event_timestamp")
+    samples = wh.input("latency_samples")
+    p95 = RankTarget("p95", lambda n: F.floor(F.lit(0.95) * (n - 1)).cast("long"), 0.95)
+
+    def run(parts):
+        return [
+            fl.airport_origin_stats(flights.repartition(parts)),
+            fl.profile_sums(flights.repartition(parts)),
+            fs.point_in_time_join(spine.repartition(parts), log.repartition(parts), fs.ORIGIN_LOG_VIEW),
+            fs.materialize(log.repartition(parts), fs.ORIGIN_LOG_VIEW, "1988-01-01 00:00:00",
+                           "2009-01-01 00:00:00"),
+            order_statistics(samples.repartition(parts), ["mode", "region"], "latency_ms",
+                             [*median_targets(), p95], accuracy=50),
+        ]
+
+    for a, b in zip(run(1), run(13)):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
