@@ -21,7 +21,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def oracle_rows(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
+def reference_rows(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     con = duck(data_dir)
     cur = con.execute((SQL_DIR / f"{query}.sql").read_text())
     cols = [d[0] for d in cur.description]

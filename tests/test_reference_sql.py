@@ -6,7 +6,7 @@ import pytest
 
 from aerofeat.plans import build_jobs, fleet_jobs, scoring_jobs, store_jobs
 from tests.conftest import data_dir
-from tests.helpers import SQL_DIR, assert_same_rows, oracle_rows
+from tests.helpers import SQL_DIR, assert_same_rows, reference_rows
 
 JOB_MODULES = (build_jobs, fleet_jobs, scoring_jobs, store_jobs)
 QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -23,7 +23,7 @@ def job(name: str):
 def test_query_matches_reference_sql(spark, query):
     d = data_dir("sf0.01")
     result = job(query)(spark, d)
-    cols, expected = oracle_rows(d, query)
+    cols, expected = reference_rows(d, query)
     assert result.columns == cols
     assert_same_rows(result.collect(), expected)
 
@@ -39,6 +39,6 @@ def test_query_matches_reference_sql_on_odd_rows(spark, query):
     """The small tables with nulls, repeated rows and repeated keys."""
     d = data_dir("odd")
     result = job(query)(spark, d)
-    cols, expected = oracle_rows(d, query)
+    cols, expected = reference_rows(d, query)
     assert result.columns == cols
     assert_same_rows(result.collect(), expected)
