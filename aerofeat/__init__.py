@@ -18,6 +18,9 @@ Layout:
 - ``plans``     the jobs: feature build, feature store, scoring, fleet views,
                 each runnable over a folder of input tables.
 - ``streaming`` incremental versions of the feature build and of scoring.
+
+``python -m aerofeat --list`` lists the jobs; ``python -m aerofeat <job>
+<data_dir>`` runs one.
 """
 
 __version__ = "0.1.0"
