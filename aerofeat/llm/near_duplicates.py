@@ -98,7 +98,8 @@ def _missed_by_stars(tested: DataFrame, roots: DataFrame, sets: DataFrame, perce
     """Pairs (a, b) that a failed candidate may have hidden, by their rarest shingles.
 
     A set of n shingles and one that is similar enough have at least ``percent`` % of n in
-    common.  So they share one of the n - ceil(n * percent / 100) + 1 rarest of each.
+    common.  So they share one of the n - ceil(n * percent / 100) + 1 rarest of each.  From
+    the first one that they share, each set must also have enough shingles left.
     """
     def rooted(frame: DataFrame) -> DataFrame:
         return (frame.join(roots.withColumnRenamed("node", "id"), "id", "left")
@@ -119,12 +120,14 @@ def _missed_by_stars(tested: DataFrame, roots: DataFrame, sets: DataFrame, perce
               .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared")))
     rarest = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) - (F.col("n") - F.size("shared"))
     heads = (own.drop("shingles").join(ranked, "id").withColumn("rarest", rarest.cast("int")).where("rarest > 0")
-             .select("id", "root", "n", "outside", F.explode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("head"))
-             .select("id", "root", "n", "outside", F.col("head.shingle").alias("shingle")))
+             .select("id", "root", "n", "outside", F.size("shared").alias("left"),
+                     F.posexplode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("at", "head"))
+             .select("id", "root", "n", "outside", (F.col("left") - F.col("at")).alias("left"),
+                     F.col("head.shingle").alias("shingle")))
     heads = saved(heads, "rarest-shingles")
     left, right = heads.where("outside").alias("l"), heads.alias("r")
     return (left.join(right, F.expr(f"""l.shingle = r.shingle and l.root != r.root
-                and 100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n"""))
+                and {100 + percent} * least(l.left, r.left) >= {percent} * (l.n + r.n)"""))
             .select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct())
 
 
@@ -153,8 +156,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     links = tested.where("linked").select("a", "b")
     roots = connected_components(links)
     missed = saved(_missed_by_stars(tested, roots, sets, percent), "missed")
-    more = _confirmed(missed, sets, percent).where("linked").select("a", "b")
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    more = saved(_confirmed(missed, sets, percent).where("linked").select("a", "b"), "late-links")
+    if not more.isEmpty():
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     named = (classes.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("n", "digest1", "digest2", F.coalesce("root", "first_id").alias("component_id")))
     component = F.coalesce("component_id", "id")
