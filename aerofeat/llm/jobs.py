@@ -11,13 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofeat.llm import byte_bpe, mixing, near_duplicates, secret_ledger, token_files, toxicity
+from aerofeat.llm import byte_bpe, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search
 from aerofeat.llm.storage import new_folder
 from aerofeat.session import join_path
 
 #: Target weights of the mixed corpus; sources that are not listed weigh 1.
 SOURCE_WEIGHTS = {"src0": 2.0, "src1": 3.0, "src2": 0.5}
 END_OF_DOCUMENT = 2
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +62,12 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixed(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rules for every document; documents labelled as good are the trusted ones."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.judge_quality(_table(spark, data_dir, "documents"), trusted)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by merge ranks and decoded again, as digests."""
     return byte_bpe.encoding_digests(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -63,3 +76,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, each distinct text scanned once."""
     return secret_ledger.secret_digests(_table(spark, data_dir, "documents"), new_folder(spark, "secret-ledger"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by rules on its URL."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
