@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofeat.llm import byte_bpe, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search
+from aerofeat.llm import byte_bpe, main_text, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search
 from aerofeat.llm.storage import new_folder
 from aerofeat.session import join_path
 
@@ -36,6 +36,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, without everything around it."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages)
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as flat token files, and report each one from the files."""
     folder = token_files.write_token_files(
