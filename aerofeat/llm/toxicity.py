@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofeat.llm.recurrent import Adam, AttentiveGru, word_features
-from aerofeat.llm.word_cache import slices
+from aerofeat.llm.word_cache import Numbering, slices
 
 #: Words of a window, and words from the start of one to the start of the next.
 WINDOW, STRIDE = 32, 24
 #: Labelled documents of each class that training uses at most, in the order of a hash.
 SAMPLE = 800
 THRESHOLD = 0.7
-_MAX_KNOWN = 200_000
+_MAX_KNOWN = 400_000
 _BATCH = 4_096
 
 
@@ -39,23 +39,18 @@ class WindowScorer:
         self._forget()
 
     def _forget(self) -> None:
-        self._rows: dict[str, int] = {}
+        self._rows = Numbering()
         self._gates = np.zeros((0, 6 * self.network.hidden), np.float32)
 
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Score of each window, and the document it belongs to."""
         if len(self._rows) > _MAX_KNOWN:
             self._forget()
-        split = [text.split() for text in texts]
-        new = list({w for words in split for w in words if w not in self._rows})
-        self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-        if new:
+        rows = [self._rows.numbers(text.split()) for text in texts]
+        if new := self._rows.take_new():
             self._gates = np.vstack([self._gates, self.network.projected(word_features(new))])
-        rows, at = self._rows, []
-        lengths = np.array([len(words) for words in split])
-        for words in split:
-            at.extend([rows[w] for w in words])
-        place = np.array([*at, *[0] * WINDOW], np.int64)
+        lengths = np.array([len(own) for own in rows])
+        place = np.concatenate([*rows, np.zeros(WINDOW, np.int64)])
         firsts = np.cumsum(lengths) - lengths
         starts = [(firsts[i] + s, i, firsts[i] + n) for i, n in enumerate(lengths.tolist()) for s in window_starts(n)]
         if not starts:

@@ -16,7 +16,7 @@ import numpy as np
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 #: Distinct cuttings kept between slices, and characters encoded at a time.
-_MAX_KNOWN = 300_000
+_MAX_KNOWN = 800_000
 _SLICE_CHARS = 4_000_000
 
 EncodeMany = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -54,17 +54,13 @@ class WordCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = Numbering()
         self._ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int64)
         self._starts = np.empty(0, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self._known]
-        if not new:
-            return
+    def _learn(self, new: list[str]) -> None:
         ids, lengths = self._encode_many(new)
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
         self._lengths = np.concatenate([self._lengths, lengths.astype(np.int64)])
         self._starts = np.cumsum(self._lengths) - self._lengths
@@ -73,20 +69,39 @@ class WordCache:
         """The ids of each text, in order."""
         if len(self._known) > _MAX_KNOWN:
             self._forget()
-        # The space that a cut removes belongs to the next cutting.  Cuttings are
-        # known without it; the first of a text, which has none, gets a mark.
-        cuts = [_CUT.split(text) for text in texts]
-        words: set[str] = set()
-        for cut in cuts:
+        places = []
+        for text in texts:
+            # The space that a cut removes belongs to the next cutting.  Cuttings are
+            # known without it; the first of a text, which has none, gets a mark.
+            cut = _CUT.split(text)
             cut[0] = _FIRST + cut[0]
-            words.update(cut)
-        self._learn(words)
-        known = self._known
-        for cut in cuts:
-            at = np.fromiter([known[w] for w in cut], np.int64, len(cut))
+            places.append(self._known.numbers(cut))
+        if new := self._known.take_new():
+            self._learn(new)
+        for at in places:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 
 
+class Numbering(dict):
+    """Numbers words in the order of their first appearance."""
+
+    def __init__(self) -> None:
+        self._new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self._new.append(word)
+        self[word] = number = len(self)
+        return number
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def take_new(self) -> list[str]:
+        """The words that were new since the last call."""
+        new, self._new = self._new, []
+        return new
+
+
 #: Marks the first cutting of a text.  A later cutting never starts with white space.
 _FIRST = "\n"
 
