@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: A run of letters and digits, or of signs.
-TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
 BUCKETS = 1 << 16
 #: Occurrences that a ratio needs to move away from 0.
 PRIOR = 20.0
@@ -75,7 +75,7 @@ def _neighbours(values: Column, distance: int, join) -> Column:
 
 def _with_n_grams(documents: DataFrame, text_col: str) -> DataFrame:
     """``documents`` with ``__grams``: a hash of every token and of every two in a row."""
-    tokens = F.regexp_extract_all(text_col, F.lit(f"({TOKEN})"), F.lit(1))
+    tokens = F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))
     hashed = documents.withColumn("__tokens", F.transform(tokens, lambda t: F.xxhash64(t)))
     pairs = _neighbours(F.col("__tokens"), 1, lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1)))
     return hashed.withColumn("__grams", F.concat("__tokens", pairs)).drop("__tokens")

@@ -107,12 +107,12 @@ def read_ledger(spark: SparkSession, ledger: str, rules=RULES) -> DataFrame | No
 def with_findings(versions: DataFrame, ledger: str, key_col: str, content_col: str, rules=RULES) -> DataFrame:
     """Every row of ``versions`` with the ``findings`` of its content.
 
-    All columns stay.  A content without secrets, an empty one and a null one have an
+    All columns stay but an earlier ``findings``.  A content without secrets, an empty one and a null one have an
     empty array.
     """
     known = scan_new_blobs(versions, ledger, key_col, content_col, rules).where(F.size("findings") > 0)
     known = known.select(F.col("blob").alias("__blob"), F.col("findings"))
-    found = versions.withColumn("__blob", blob_name(content_col)).join(known, "__blob", "left").drop("__blob")
+    found = versions.drop("findings").withColumn("__blob", blob_name(content_col)).join(known, "__blob", "left").drop("__blob")
     return found.withColumn("findings", F.coalesce("findings", F.array().cast(FINDING)))
 
 

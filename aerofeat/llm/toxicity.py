@@ -24,6 +24,8 @@ SAMPLE = 800
 THRESHOLD = 0.7
 _MAX_KNOWN = 400_000
 _BATCH = 4_096
+_STEPS = 50
+_LEAST_DOCUMENTS = 4
 
 
 def window_starts(n_words: int) -> range:
@@ -70,7 +72,7 @@ class WindowScorer:
         return out
 
 
-def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 3) -> AttentiveGru:
+def train(texts: list[str], toxic: list[int], epochs: int = 4, seed: int = 3) -> AttentiveGru:
     """A network fitted to labelled whole texts.  Without both classes it stays neutral."""
     network, draw = AttentiveGru(), np.random.default_rng(seed)
     split, labels = [text.split() for text in texts], np.array(toxic, np.float32)
@@ -90,6 +92,16 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 3) ->
     place = np.zeros((len(windows), WINDOW), np.int64)
     for i, ids in enumerate(windows):
         place[i, :len(ids)], mask[i, :len(ids)] = ids, 1
+    taught = {}  # words and runs of a few documents say nothing, and stay at 0
+    for table, rows, counts_of in (("word", word_rows, np.ones_like(counts)), ("char", char_rows, counts)):
+        surprise, common = _surprise(split, labels, vocabulary, rows, counts_of, len(network.w[table]))
+        network.w[table][:, 0] += surprise
+        network.w[table] *= common[:, None]
+        taught[table] = common[:, None]
+    evidence = network.inputs((word_rows, char_rows, counts))[:, 0]
+    clean = place[(labels[owner] == 0)[:, None] & (mask > 0)]
+    if not len(clean):
+        return network
     adam = Adam(network.w)
     for epoch in range(epochs):
         if epoch:
@@ -97,24 +109,46 @@ def train(texts: list[str], toxic: list[int], epochs: int = 5, seed: int = 3) ->
             looks = np.concatenate([network.score(gates[place[lo:lo + _BATCH].T], mask[lo:lo + _BATCH].T)
                                     for lo in range(0, len(windows), _BATCH)])
         else:
-            looks = draw.random(len(windows))
+            looks = np.where(mask > 0, evidence[place], -np.inf).max(1)
         order = np.lexsort((-looks, owner))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order)) - np.searchsorted(owner, owner[order])
-        # At first any window may be the toxic one; short documents have few and teach most.
-        most = 3 if epoch == 0 else 1
-        chosen = np.flatnonzero(np.where(labels[owner] == 1, rank < most, (rank < 2) | (draw.random(len(owner)) < 0.1)))
+        bad = np.flatnonzero((labels[owner] == 1) & (rank == 0))
+        good = np.flatnonzero((labels[owner] == 0) & ((rank < 2) | (draw.random(len(owner)) < 0.1)))
+        chosen = np.concatenate([good, np.tile(bad, max(1, len(good) // (3 * len(bad))))])
         draw.shuffle(chosen)
-        for lo in range(0, len(chosen), 128):
-            own = chosen[lo:lo + 128]
-            words, at = np.unique(place[own], return_inverse=True)
+        size = min(128, max(16, len(chosen) // _STEPS))  # few windows need as many steps as many
+        for lo in range(0, len(chosen), size):
+            own = chosen[lo:lo + size]
+            # Other clean words around the worst one: the surroundings must not be learnt by heart.
+            ids, worst = place[own], np.where(mask[own] > 0, evidence[place[own]], -np.inf).argmax(1)
+            swapped = (labels[owner[own]] == 1)[:, None] & (draw.random(ids.shape) < 0.8)
+            swapped[np.arange(len(own)), worst] = False
+            ids = np.where(swapped, draw.choice(clean, ids.shape), ids)
+            words, at = np.unique(ids, return_inverse=True)
             runs = np.repeat(char_at[words], counts[words]) + _within(counts[words])
             features = (word_rows[words], char_rows[runs], counts[words])
             kept = (draw.random(len(words)) < 0.6).astype(np.float32)  # character runs alone must do as well
-            adam.step(network.gradients(features, at.reshape(-1, WINDOW).T, mask[own].T, labels[owner[own]], kept))
+            gradients = network.gradients(features, at.reshape(-1, WINDOW).T, mask[own].T, labels[owner[own]], kept)
+            adam.step(gradients | {table: gradients[table] * common for table, common in taught.items()})
     return network
 
 
+def _surprise(split, labels, vocabulary, rows, counts, size) -> tuple[np.ndarray, np.ndarray]:
+    """How much oftener each hashed row occurs in toxic documents than expected, as a logarithm.
+
+    It starts the embeddings, and shows the first windows to learn from.  The second array
+    has 1 for rows that occur in enough documents, else 0.
+    """
+    starts, toxic, seen = np.cumsum(counts) - counts, np.zeros(size), np.zeros(size)
+    for words, label in zip(split, labels):
+        own = np.array([vocabulary[w] for w in set(words)], np.int64)
+        found = np.unique(rows[np.repeat(starts[own], counts[own]) + _within(counts[own])])
+        seen[found] += 1
+        toxic[found] += label
+    return np.log((toxic + 2) / (seen * labels.mean() + 2)), (seen >= _LEAST_DOCUMENTS).astype(np.float32)
+
+
 def _within(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... inside each run of the given lengths."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
