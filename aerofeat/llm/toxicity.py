@@ -20,7 +20,7 @@ from aerofeat.llm.word_cache import Numbering, slices
 #: Words of a window, and words from the start of one to the start of the next.
 WINDOW, STRIDE = 32, 24
 #: Labelled documents of each class that training uses at most, in the order of a hash.
-SAMPLE = 800
+SAMPLE = 500
 THRESHOLD = 0.7
 _MAX_KNOWN = 400_000
 _BATCH = 4_096
