@@ -54,6 +54,11 @@ def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).build("route_stats")
 
 
+def route_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and commit the yearly route profile table."""
+    return Warehouse(spark, data_dir).build("route_year_stats")
+
+
 def airport_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and commit the located origin airports."""
     return Warehouse(spark, data_dir).build("airport_locations")

@@ -105,6 +105,19 @@ def route_stats(flights: DataFrame, min_flights: int = MIN_ROUTE_FLIGHTS,
     return finish_route(route_sums(valid_flights(flights)), min_flights, stamp)
 
 
+def route_year_stats(flights: DataFrame) -> DataFrame:
+    """Yearly profile of each directed route, available from 1 January of the next year.
+
+    Unlike the lifetime profile it never counts a flight after its own time stamp, and it
+    has every route, however few its flights.
+    """
+    valid = valid_flights(flights).where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    sums = (valid.groupBy(route_key(F.col("origin"), F.col("dest")).alias("route_id"), "flight_year")
+            .agg(*agg.delay_sums(["n", "delay_sum", "late_n", "distance_sum", "distance_n"])))
+    return agg.finish(sums, [F.col("route_id"), F.col("flight_year")],
+                      agg.availability_after_year(F.col("flight_year")), agg.ROUTE_FEATURES)
+
+
 # grouping_id bits follow the grouping columns: origin, carrier, year, route.
 ORIGIN_SET, CARRIER_SET, ROUTE_SET = 0b0101, 0b1001, 0b1110
 
@@ -195,13 +208,14 @@ def carrier_display_names(flights: DataFrame, carriers: DataFrame) -> DataFrame:
                          F.col("_code").isNotNull().alias("known"))
 
 
-def approx_distinct_destinations(flights: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per origin and year: exact valid flights and an estimate of distinct destinations.
+def approx_distinct_destinations(flights: DataFrame) -> DataFrame:
+    """Per origin and year: valid flights and distinct destinations.
 
-    HyperLogLog++ sketches merge map-side, so no task ever holds all the
-    destinations of a busy origin.
+    Flights are first counted by destination, which combines map-side; a busy origin
+    then has one row for each destination.  The count is exact and costs less than a
+    sketch with many registers for each group.
     """
     valid = valid_flights(flights).where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    return (valid.groupBy("origin", "flight_year")
-            .agg(F.count(F.lit(1)).alias("flights"),
-                 F.approx_count_distinct("dest", relative_error).alias("destinations")))
+    return (valid.groupBy("origin", "flight_year", "dest").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("origin", "flight_year")
+            .agg(F.sum("n").alias("flights"), F.count(F.lit(1)).alias("destinations")))

@@ -74,7 +74,7 @@ def held_out_auc(scored: DataFrame, score_col: str = "model_delay_risk") -> floa
                          & F.col(score_col).isNotNull())
             .select(F.col(score_col).alias("rawPrediction"),
                     F.col("is_late").cast("double").alias("label")))
-    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(rows)
+    return BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(rows)
 
 
 def evaluation(scored: DataFrame) -> DataFrame:

@@ -65,6 +65,8 @@ class Warehouse:
             return fl.carrier_stats(self.input("flight_records"))
         if name == "route_stats":
             return fl.route_stats(self.input("flight_records"))
+        if name == "route_year_stats":
+            return fl.route_year_stats(self.input("flight_records"))
         if name == "carrier_names":
             return fl.carrier_names(self.input("carrier_directory"))
         if name == "station_year_sums":

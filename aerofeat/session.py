@@ -14,6 +14,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _WORK_SUBDIR = "aerofeat"
+#: A folder for tables that later applications go on with.
+HOME_SETTING = "spark.aerofeat.home"
+#: Grows when a change of code makes earlier tables unusable.
+LAYOUT_VERSION = 1
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -58,11 +62,16 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for tables and stream state written by the jobs.
 
-    It is ``<checkpoint dir>/aerofeat``.  When no checkpoint folder is set and
+    ``spark.aerofeat.home`` names a folder that outlives the application: the next one
+    finds its tables, replaces them and continues where it stopped.  Without that setting
+    it is ``<checkpoint dir>/aerofeat``, which is new for each application.  When no checkpoint folder is set and
     the session is local, a private temporary folder is created and set as the
     checkpoint folder; on a cluster an unset folder is an error, because a
     machine-local folder would not be visible to other executors.
     """
+    home = spark.conf.get(HOME_SETTING, None)
+    if home:
+        return join_path(home, f"{_WORK_SUBDIR}-{LAYOUT_VERSION}")
     root = _configured_checkpoint_dir(spark)
     if root is None:
         master = spark.sparkContext.master

@@ -33,10 +33,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of the paths and the status of each input path.
 
-    One status call per path (size and modification time of a file, or of a
-    folder's own entry), so it stays cheap for inputs of millions of files.
-    Derived outputs are named after it, so replacing an input file, or adding
-    or removing files of an input folder, starts a fresh build.
+    It covers the modification time of the path and the number and total size of
+    all files below it, however deeply they are nested.  Derived outputs are named
+    after it, so new or removed files of an input start a fresh build.
     """
     import hashlib
 
@@ -47,5 +46,6 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
             digest.update(f"{path}:missing".encode())
             continue
         status = fs.getFileStatus(hpath)
-        digest.update(f"{path}:{status.getLen()}:{status.getModificationTime()}".encode())
+        below = fs.getContentSummary(hpath)
+        digest.update(f"{path}:{status.getModificationTime()}:{below.getFileCount()}:{below.getLength()}".encode())
     return digest.hexdigest()[:12]

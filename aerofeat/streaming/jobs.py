@@ -30,14 +30,22 @@ from aerofeat.sources.schemas import FLIGHT_RECORDS, SCORE_REQUESTS, WEATHER_REA
 from aerofeat.sources.tables import TableStore
 from aerofeat.streaming.upsert import upsert_batch
 
+#: Beyond the age of any file.
+ANY_AGE = "36500d"
 SCORED_COLUMNS = ["request_id", "airport_id", "carrier_id", "route_id", "flight_year",
                   "blended_delay_risk", "carrier_name"]
 
 
-def read_landing(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
-    """A file stream over a landing folder, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(source_dir))
+def read_landing(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+    """A file stream over a landing folder: all waiting files, or ``files_per_batch`` at a time.
+
+    A file counts however old it is.  Spark would skip files dated a week before the
+    newest one, which late deliveries often are.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", "true").parquet(source_dir)
 
 
 def _start(stream: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
@@ -52,7 +60,7 @@ def _start(stream: DataFrame, store: TableStore, name: str, keys: list[str], che
 
 
 def origin_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
-                        files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, until_done: bool = True) -> StreamingQuery:
     """Keep ``airport_origin_stats`` under ``out_root`` up to date from arriving flights."""
     flights = read_landing(spark, source_dir, FLIGHT_RECORDS, files_per_batch)
     sums = fl.origin_sums(fl.valid_flights(flights))
@@ -63,7 +71,7 @@ def origin_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
 
 
 def carrier_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
-                         files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, until_done: bool = True) -> StreamingQuery:
     """Keep ``carrier_stats`` under ``out_root`` up to date from arriving flights."""
     flights = read_landing(spark, source_dir, FLIGHT_RECORDS, files_per_batch)
     restated = fl.finish_carrier(fl.carrier_sums(fl.valid_flights(flights)))
@@ -73,7 +81,7 @@ def carrier_stats_stream(spark: SparkSession, source_dir: str, out_root: str,
 
 
 def station_climate_stream(spark: SparkSession, source_dir: str, out_root: str,
-                           files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, until_done: bool = True) -> StreamingQuery:
     """Keep ``station_year_climate`` under ``out_root`` up to date from arriving readings."""
     readings = read_landing(spark, source_dir, WEATHER_READINGS, files_per_batch)
     restated = wx.finish_climate(wx.climate_sums(wx.quality_readings(readings)))
@@ -83,7 +91,7 @@ def station_climate_stream(spark: SparkSession, source_dir: str, out_root: str,
 
 
 def score_requests_stream(spark: SparkSession, source_dir: str, snapshots: dict[str, DataFrame],
-                          carriers: DataFrame, out_root: str, files_per_batch: int = 1,
+                          carriers: DataFrame, out_root: str, files_per_batch: int | None = None,
                           until_done: bool = True) -> StreamingQuery:
     """Score arriving requests against fixed serving snapshots, exactly once each.
 

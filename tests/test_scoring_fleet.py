@@ -151,7 +151,7 @@ def test_approximate_percentiles_within_stated_rank_error(spark):
             assert sum(x <= v for x in values) >= q * n - 0.01 * n
 
 
-def test_approximate_destinations_within_five_percent(spark):
+def test_distinct_destinations_are_exact(spark):
     from aerofeat.plans import build_jobs
     from tests.conftest import data_dir
 
@@ -164,4 +164,4 @@ def test_approximate_destinations_within_five_percent(spark):
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dest").alias("exact")))
     joined = got.join(exact, ["origin", "flight_year"], "full_outer").collect()
     assert all(r.flights == r.n for r in joined)
-    assert all(abs(r.destinations - r.exact) <= 0.05 * r.exact for r in joined)
+    assert all(r.destinations == r.exact for r in joined)

@@ -170,3 +170,30 @@ def test_build_without_weather_inputs_reports_null_weather_table(spark, scratch)
     assert all(built[n] is not None and built[n] > 0 for n in built if n != "airport_weather_stats")
     audit = {r.table_name: r.row_count for r in build_jobs.table_row_counts(spark, scratch).collect()}
     assert audit["airport_weather_stats"] is None and audit["flights"] > 0
+
+
+def test_tables_in_the_home_folder_are_found_by_the_next_application(spark, scratch):
+    from aerofeat.plans import build_jobs
+    from aerofeat.plans.warehouse import Warehouse
+    from aerofeat.session import HOME_SETTING
+    from tests.conftest import data_dir
+
+    spark.conf.set(HOME_SETTING, scratch + "/home")
+    try:
+        built = build_jobs.carrier_stats(spark, data_dir("sf0.001"))
+        later = Warehouse(spark.newSession(), data_dir("sf0.001"))
+        assert not later.store.exists("carrier_stats")  # a session without the setting starts afresh
+        later = Warehouse(spark, data_dir("sf0.001"))
+        assert later.root.startswith(scratch + "/home/")
+        assert later.store.read("carrier_stats").count() == built.count()
+    finally:
+        spark.conf.unset(HOME_SETTING)
+
+
+def test_a_new_file_deep_in_an_input_folder_starts_a_fresh_build(spark, scratch):
+    from aerofeat.sources import files
+
+    spark.range(3).write.parquet(scratch + "/input/a/b")
+    before = files.fingerprint(spark, scratch + "/input")
+    spark.range(5).write.mode("append").parquet(scratch + "/input/a/b")
+    assert files.fingerprint(spark, scratch + "/input") != before

@@ -3,6 +3,10 @@ stop and restart neither loses nor repeats input."""
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from aerofeat.plans import flights as fl
@@ -71,3 +75,16 @@ def test_scoring_stream_is_exactly_once_across_restart(spark, scratch):
     assert got.count() == requests.count() == got.select("request_id").distinct().count()
     batch = sc.score(fs.lookup(fs.entity_rows(requests), snaps), carriers).select(*stream.SCORED_COLUMNS)
     same(got, batch)
+
+
+def test_stream_reads_a_file_dated_long_before_the_newest(spark, scratch):
+    flights = Warehouse(spark, data_dir("sf0.001")).input("flight_records")
+    landing, out = scratch + "/landing", scratch + "/out"
+    land(flights, landing, [F.col("flight_num") % 2 == 0])
+    stream.carrier_stats_stream(spark, landing, out).awaitTermination()
+    land(flights, landing + "/late", [F.col("flight_num") % 2 == 1])
+    year_ago = time.time() - 365 * 86400
+    for path in Path(landing, "late").rglob("*.parquet"):
+        os.utime(path, (year_ago, year_ago))
+    stream.carrier_stats_stream(spark, landing, out).awaitTermination()
+    same(stream.result_table(spark, out, "carrier_stats"), fl.carrier_stats(flights))
