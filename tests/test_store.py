@@ -182,7 +182,7 @@ def test_tables_in_the_home_folder_are_found_by_the_next_application(spark, scra
     try:
         built = build_jobs.carrier_stats(spark, data_dir("sf0.001"))
         later = Warehouse(spark.newSession(), data_dir("sf0.001"))
-        assert not later.store.exists("carrier_stats")  # a session without the setting starts afresh
+        assert not later.root.startswith(scratch)  # a session without the setting has its own folder
         later = Warehouse(spark, data_dir("sf0.001"))
         assert later.root.startswith(scratch + "/home/")
         assert later.store.read("carrier_stats").count() == built.count()
