@@ -14,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from aerofeat.plans import delay_studies
 from aerofeat.plans import flights as fl
 from aerofeat.plans import weather as wx
-from aerofeat.plans.warehouse import FEATURE_TABLES, Warehouse
+from aerofeat.plans.warehouse import FEATURE_TABLES, Warehouse, or_none
 from aerofeat.session import join_path
 from aerofeat.sources import files
 
@@ -25,6 +26,8 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType()),
                               T.StructField("exported", T.BooleanType())])
+#: Names the folder for exports.
+EXPORT_SETTING = "spark.aerofeat.exports"
 AUDITED_TABLES = ("flights", "airport_locations", "airport_origin_stats", "carrier_stats",
                   "route_stats", "airport_weather_stats")
 
@@ -111,8 +114,8 @@ def station_pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport-year with delay statistics: whether weather exists, and why not."""
     wh = Warehouse(spark, data_dir)
-    return wx.weather_coverage(wh.table("airport_origin_stats"), wh.table("nearest_station_match"),
-                               wx.climate_from_sums(wh.table("station_year_sums")))
+    return wx.weather_coverage(wh.table("airport_origin_stats"), wh.table("airport_locations"),
+                               wh.table("nearest_station_match"), wx.climate_from_sums(wh.table("station_year_sums")))
 
 
 def matched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +139,8 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFra
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all six derived tables and report rows per written table.
 
-    Without weather inputs the weather table is reported with a null count and
-    the other five are still built.
+    A table that cannot be built, such as the weather table without weather
+    inputs, is reported with a null count and the others are still built.
     """
     return _counts(spark, Warehouse(spark, data_dir).build_all())
 
@@ -145,12 +148,9 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in the ingested flights and the five feature tables; null when absent."""
     wh = Warehouse(spark, data_dir)
-    tables: dict[str, DataFrame | None] = {}
-    for name in AUDITED_TABLES:
-        if name == "airport_weather_stats" and not wh.has_weather():
-            tables[name] = wh.store.read_or_none(name)
-        else:
-            tables[name] = wh.table(name)
+    tables = {"flights": or_none("flight_records", lambda: wh.input("flight_records"))}  # counted in place
+    for name in AUDITED_TABLES[1:]:
+        tables[name] = or_none(name, lambda: wh.table(name))
     return _counts(spark, tables)
 
 
@@ -160,39 +160,64 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None],
 
     Every export writes a fresh run folder ``<out_dir>/export-<sequence>``
     holding one folder per table, so an export never overwrites one that is
-    being read and ``latest_export`` finds the newest.  A table that is missing
+    being read.  Its report is written last, as table ``export_report``, which marks the
+    run as complete; ``latest_export`` finds the newest complete run.  A table that is missing
     or fails to write is reported with ``exported`` false and a null count; the
     others are still written.  Every write is a distributed Parquet write, so
     no table passes through a single machine.
     """
     run = join_path(out_dir, f"export-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def exported(name: str, df: DataFrame) -> int:
+        df.write.mode("errorifexists").parquet(join_path(run, name))
+        return spark.read.parquet(join_path(run, name)).count()
+
     rows = []
     for name, df in tables.items():
-        try:
-            if df is None:
-                raise FileNotFoundError(name)
-            path = join_path(run, name)
-            df.write.mode("errorifexists").parquet(path)
-            rows.append((name, spark.read.parquet(path).count(), True))
-        except Exception:  # report the failed table and go on with the others
-            rows.append((name, None, False))
-    return spark.createDataFrame(rows, EXPORT_SCHEMA)
+        count = None if df is None else or_none(f"export of {name}", lambda: exported(name, df))
+        rows.append((name, count, count is not None))
+    report = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    report.write.parquet(join_path(run, "export_report"))
+    return report
 
 
 def latest_export(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest export run folder under ``out_dir``, if any."""
-    runs = [r for r in files.list_dirs(spark, out_dir) if r.startswith("export-")]
-    return join_path(out_dir, runs[-1]) if runs else None
+    """The newest complete export run folder under ``out_dir``, if any."""
+    for run in reversed(files.list_dirs(spark, out_dir)):
+        if run.startswith("export-") and files.exists(spark, join_path(out_dir, run, "export_report", "_SUCCESS")):
+            return join_path(out_dir, run)
+    return None
 
 
 def export_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
-    """Export the six derived tables to Parquet folders for the serving side."""
+    """Export the six derived tables to Parquet folders for the serving side.
+
+    They go below ``out_dir``, else below the folder that ``spark.aerofeat.exports`` names.
+    """
+    wh = Warehouse(spark, data_dir)
+    tables = {name: or_none(name, lambda: wh.table(name)) for name in FEATURE_TABLES}
+    target = out_dir or spark.conf.get(EXPORT_SETTING, None) or wh.subdir("exports")
+    return export_tables(spark, tables, target)
+
+
+def flight_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw flight record by year."""
+    wh = Warehouse(spark, data_dir)
+    return delay_studies.flight_log_audit(
+        wh.input("flight_records"), wh.input("airport_directory"), wh.input("carrier_directory"))
+
+
+def backtest_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the blended risk on every flight with the profiles of the year before."""
+    wh = Warehouse(spark, data_dir)
+    return delay_studies.backtest_flight_risk(
+        wh.input("flight_records"), wh.table("airport_origin_stats"), wh.table("carrier_stats"),
+        wh.table("route_year_stats"))
+
+
+def delay_by_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delays of each origin airport by the weather on the day of departure."""
     wh = Warehouse(spark, data_dir)
-    tables: dict[str, DataFrame | None] = {}
-    for name in FEATURE_TABLES:
-        try:
-            tables[name] = wh.table(name)
-        except Exception:  # an unbuildable table is reported, not fatal
-            tables[name] = None
-    return export_tables(spark, tables, out_dir or wh.subdir("exports"))
+    return delay_studies.delay_by_daily_weather(
+        wh.input("flight_records"), wx.quality_readings(wh.input("weather_readings")), wh.table("nearest_station_match"))

@@ -2,14 +2,18 @@
 
 Features are the 22 service features as known at each spine row's time, with
 missing values set to 0 and one indicator per feature view telling whether
-the view had a row.  Rows are assigned to training or held-out by a hash of
-their id (a deterministic split that survives recomputation), a logistic
+the view had a row.  Route features come from the yearly route profile, which
+never counts a flight after its own time stamp.  Rows are assigned to training
+or held-out by a hash of their airport, carrier and route, so that no such
+combination is in both, a logistic
 regression is fitted on the labelled training rows with Spark ML, and every
 spine row is scored.  Training and scoring are distributed Spark ML stages.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,19 +24,22 @@ from pyspark.sql import functions as F
 
 from aerofeat.functions.risk import blended_risk
 from aerofeat.plans.scoring import RATE_FEATURES
-from aerofeat.plans.store import DELAY_SERVICE, training_set
+from aerofeat.plans.store import CARRIER_VIEW, ORIGIN_VIEW, ROUTE_VIEW, WEATHER_VIEW, FeatureService, training_set
 from aerofeat.plans.warehouse import Warehouse
 
+ROUTE_YEAR_VIEW = replace(ROUTE_VIEW, name="route_year_stats", keys=("route_id", "flight_year"))
+MODEL_SERVICE = FeatureService("delay_model", (ORIGIN_VIEW, CARRIER_VIEW, ROUTE_YEAR_VIEW, WEATHER_VIEW))
+ENTITY = ("airport_id", "carrier_id", "route_id")
 HELD_OUT_SHARE = 0.2
 REGULARIZATION = 0.05
 _HASH_SCALE = float(2 ** 31)
 
 
-def model_inputs(training: DataFrame, id_col: str = "spine_id") -> tuple[DataFrame, list[str]]:
+def model_inputs(training: DataFrame) -> tuple[DataFrame, list[str]]:
     """Numeric features with nulls as 0, view-presence flags, the blended risk and the split."""
     cols = []
     out = training
-    for view in DELAY_SERVICE.views:
+    for view in MODEL_SERVICE.views:
         first = view.feature_names[0]
         flag = f"has_{view.name}"
         out = out.withColumn(flag, F.col(first).isNotNull().cast("double"))
@@ -43,7 +50,7 @@ def model_inputs(training: DataFrame, id_col: str = "spine_id") -> tuple[DataFra
     risk = blended_risk(*[F.col(c) for c in RATE_FEATURES])
     out = out.withColumn("x_blended_risk", F.coalesce(risk, F.lit(0.0)))
     cols.append("x_blended_risk")
-    bucket = (F.xxhash64(F.col(id_col)).bitwiseAND(F.lit(0x7FFFFFFF).cast("long"))
+    bucket = (F.xxhash64(*ENTITY).bitwiseAND(F.lit(0x7FFFFFFF).cast("long"))
               .cast("double") / F.lit(_HASH_SCALE))
     out = out.withColumn("split", F.when(bucket < HELD_OUT_SHARE, "held_out").otherwise("train"))
     return out, cols
@@ -90,10 +97,12 @@ def evaluation(scored: DataFrame) -> DataFrame:
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the point-in-time training set and score every spine flight."""
     wh = Warehouse(spark, data_dir)
-    training = training_set(wh.input("training_spine"), wh.feature_tables())
+    tables = {view.name: wh.table(view.name) for view in MODEL_SERVICE.views}
+    training = training_set(wh.input("training_spine"), tables, MODEL_SERVICE)
     return fit_and_score(training)
 
 
 def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the trained classifier against the blended risk."""
-    return evaluation(delay_risk_model(spark, data_dir))
+    scored = Warehouse(spark, data_dir).store.replace(delay_risk_model(spark, data_dir), "scored_spine")
+    return evaluation(scored)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,11 @@ def _in_range(df: DataFrame, ts: str, start: str | None, end: str | None,
     return df.where(cond)
 
 
+def stamped_between(source: DataFrame, view: FeatureView, after: datetime | None, until: datetime) -> DataFrame:
+    """Source rows stamped in (after, until]; without ``after``, all up to ``until``."""
+    return _in_range(source, view.timestamp, None if after is None else str(after), str(until), start_inclusive=False)
+
+
 def snapshot_order(view: FeatureView) -> list[str]:
     """Columns ordering versions of a key: the version order, else the timestamp."""
     return list(view.version_order) or [view.timestamp]

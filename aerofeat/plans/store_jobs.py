@@ -7,10 +7,14 @@ written is always safe and the previous snapshot stays readable.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerofeat.plans import store as fs
+from aerofeat.plans.catch_up import catch_up, last_end
 from aerofeat.plans.warehouse import Warehouse
 from aerofeat.sources import serving
 from aerofeat.sources.tables import TableStore
@@ -19,6 +23,10 @@ MATERIALIZE_START = "1988-01-01 00:00:00"
 MATERIALIZE_END = "2009-01-01 00:00:00"
 INCREMENTAL_SINCE = "2000-01-01 00:00:00"
 BACKFILL_YEARS = range(1988, 2009)
+#: Ends of successive runs; the third has nothing new to load.
+CATCH_UP_ENDS = ("1995-01-01 00:00:00", "2002-06-30 00:00:00", "2002-06-30 00:00:00", "2009-01-01 00:00:00")
+CATCH_UP_SCHEMA = ("view_name string, run int, loaded_after timestamp_ntz, loaded_until timestamp_ntz, "
+                   "rows_loaded long, keys_served long")
 KEYS_SCHEMA = T.StructType([T.StructField("view_name", T.StringType()),
                             T.StructField("keys_loaded", T.LongType())])
 
@@ -53,23 +61,40 @@ def current_log_snapshot(wh: Warehouse) -> DataFrame:
     return snap
 
 
-def materialize_incremental(spark: SparkSession, data_dir: str,
-                            since: str = INCREMENTAL_SINCE, end: str = MATERIALIZE_END
-                            ) -> DataFrame:
-    """Merge rows stamped in (since, end] into the current snapshot as a new version.
+def materialize_incremental(spark: SparkSession, data_dir: str, end: str = MATERIALIZE_END,
+                            first_end: str = INCREMENTAL_SINCE) -> DataFrame:
+    """Merge the rows stamped after the last run's end, up to ``end``, into the snapshot.
 
-    The first run starts from the snapshot over [start, since]; any later run
-    merges into the current version, which a rerun leaves unchanged.
+    Before the first run the snapshot is filled up to ``first_end``.  A run that gets the
+    last end again changes nothing, and an earlier end is an error.
     """
     wh = Warehouse(spark, data_dir)
     store = TableStore(spark, wh.subdir("incremental"))
-    name = fs.ORIGIN_LOG_VIEW.name
-    current = store.read_or_none(name)
-    if current is None:
-        current = store.replace(snapshot_of_log(wh, MATERIALIZE_START, since), name)
-    merged = fs.merge_into_snapshot(current, wh.input("origin_feature_log"),
-                                    fs.ORIGIN_LOG_VIEW, since, end)
-    return store.replace(merged, name)
+    view, log = fs.ORIGIN_LOG_VIEW, wh.input("origin_feature_log")
+    if last_end(store, view) is None:
+        catch_up(store, log, view, min(first_end, end), MATERIALIZE_START)
+    return catch_up(store, log, view, end).snapshot
+
+
+def catch_up_feature_service(spark: SparkSession, data_dir: str, ends: Sequence[str] = CATCH_UP_ENDS,
+                             folder: str | None = None) -> DataFrame:
+    """Bring the served views up to date in one run for each end, and report every run.
+
+    ``folder`` keeps the snapshots and how far they are loaded; a later application that
+    names it goes on from there.  Without it, the snapshots start empty in a new folder.
+    """
+    wh = Warehouse(spark, data_dir)
+    store = TableStore(spark, folder or wh.subdir("catch_up", uuid.uuid4().hex))
+    rows = []
+    for view in fs.DELAY_SERVICE.views:
+        if not view.online:
+            continue
+        source = wh.table(view.name)
+        for number, end in enumerate(ends, 1):
+            run = catch_up(store, source, view, end)
+            loaded = fs.stamped_between(source, view, run.after, run.until).count()
+            rows.append((view.name, number, run.after, run.until, loaded, run.snapshot.count()))
+    return spark.createDataFrame(rows, CATCH_UP_SCHEMA)
 
 
 def materialize_backfill_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ replacing the earlier one as a whole.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +31,18 @@ from aerofeat.sources.tables import TableStore, has_input, input_path, read_inpu
 
 FEATURE_TABLES = ("airport_locations", "airport_origin_stats", "carrier_stats",
                   "route_stats", "airport_weather_stats", "carrier_names")
-WEATHER_INPUTS = ("weather_stations", "weather_readings")
+
+
+log = logging.getLogger(__name__)
+
+
+def or_none(what: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, or None if it fails; the cause is logged."""
+    try:
+        return make()
+    except Exception:
+        log.warning("%s cannot be provided", what, exc_info=True)
+        return None
 
 
 class Warehouse:
@@ -46,12 +60,6 @@ class Warehouse:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def has(self, name: str) -> bool:
-        return has_input(self.spark, self.data_dir, name)
-
-    def has_weather(self) -> bool:
-        return all(self.has(n) for n in WEATHER_INPUTS)
-
     # derived tables -------------------------------------------------------
     def compute(self, name: str) -> DataFrame:
         """The lazy plan of a derived table, over raw inputs and other tables."""
@@ -105,27 +113,24 @@ class Warehouse:
         Independent branches (flight profiles, locations, station sums, carrier
         names) are submitted as concurrent Spark jobs so the scans of the two
         large tables overlap; the station match and airport weather follow
-        once their inputs are committed.  Without weather inputs the weather
-        table is skipped (``None``) and the other five are still built.
+        once their inputs are committed.  A table that cannot be built, for
+        example because an input is missing, is ``None``; the others are built.
         """
-        weather = self.has_weather()
         with ThreadPoolExecutor(max_workers=4) as pool:
-            profiles = pool.submit(self.build_profiles)
-            locations = pool.submit(self.build, "airport_locations")
-            names = pool.submit(self.build, "carrier_names")
-            sums = pool.submit(self.build, "station_year_sums") if weather else None
-            built: dict[str, DataFrame | None] = {
-                "airport_locations": locations.result(), "carrier_names": names.result(),
-                **profiles.result()}
-            if sums is not None:
-                sums.result()
-        if weather:
-            self.build("reporting_stations")
-            self.build("nearest_station_match")
-            built["airport_weather_stats"] = self.build("airport_weather_stats")
-        else:
-            built["airport_weather_stats"] = None
-        return {n: built[n] for n in FEATURE_TABLES}
+            profiles = pool.submit(or_none, "flight profiles", self.build_profiles)
+            locations = pool.submit(or_none, "airport_locations", lambda: self.build("airport_locations"))
+            names = pool.submit(or_none, "carrier_names", lambda: self.build("carrier_names"))
+            sums = pool.submit(or_none, "station_year_sums", lambda: self.build("station_year_sums"))
+        built = {"airport_locations": locations.result(), "carrier_names": names.result(),
+                 **(profiles.result() or {})}
+        if built["airport_locations"] is not None and sums.result() is not None:
+            built["airport_weather_stats"] = or_none("airport_weather_stats", self._build_weather)
+        return {n: built.get(n) for n in FEATURE_TABLES}
+
+    def _build_weather(self) -> DataFrame:
+        self.build("reporting_stations")
+        self.build("nearest_station_match")
+        return self.build("airport_weather_stats")
 
     def subdir(self, *parts: str) -> str:
         return join_path(self.root, *parts)

@@ -115,12 +115,13 @@ def airport_weather_stats(climate: DataFrame, matches: DataFrame) -> DataFrame:
                          *[F.col(c) for c in agg.CLIMATE_FEATURES])
 
 
+NO_LOCATION = "airport has no known location"
 NO_STATION = "no station within radius"
 STATION_GAP = "station has no readings that year"
 COVERED = "covered"
 
 
-def weather_coverage(origin: DataFrame, matches: DataFrame, climate: DataFrame) -> DataFrame:
+def weather_coverage(origin: DataFrame, locations: DataFrame, matches: DataFrame, climate: DataFrame) -> DataFrame:
     """For every airport-year with delay statistics: its matched station, whether
     weather features exist, and why not when they do not.
 
@@ -130,10 +131,13 @@ def weather_coverage(origin: DataFrame, matches: DataFrame, climate: DataFrame)
     """
     keys = matches.select("airport_id", "station_id", "dist_km")
     years = climate.select(F.col("station_id").alias("_s"), F.col("flight_year").alias("_y"))
-    rows = origin.select("airport_id", "flight_year").join(keys, "airport_id", "left")
+    located = locations.select("airport_id", F.lit(True).alias("_located")).distinct()
+    rows = (origin.select("airport_id", "flight_year").join(keys, "airport_id", "left")
+            .join(located, "airport_id", "left"))
     joined = rows.join(years, (rows["station_id"] == years["_s"])
                        & (rows["flight_year"] == years["_y"]), "left")
-    reason = (F.when(F.col("station_id").isNull(), F.lit(NO_STATION))
+    reason = (F.when(F.col("_located").isNull(), F.lit(NO_LOCATION))
+              .when(F.col("station_id").isNull(), F.lit(NO_STATION))
               .when(F.col("_s").isNull(), F.lit(STATION_GAP)).otherwise(F.lit(COVERED)))
     return joined.select("airport_id", "flight_year", "station_id", "dist_km",
                          F.col("_s").isNotNull().alias("has_weather"), reason.alias("coverage"))

@@ -92,14 +92,21 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return join_path(self.root, name)
 
+    def names(self) -> list[str]:
+        """Names of all tables in order, also of those without a committed version."""
+        return files.list_dirs(self.spark, self.root)
+
     def committed_versions(self, name: str) -> list[str]:
         base = self.table_dir(name)
         return [v for v in files.list_dirs(self.spark, base)
                 if v.startswith("v=") and files.exists(self.spark, join_path(base, v, "_SUCCESS"))]
 
     def current_path(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return join_path(self.table_dir(name), versions[-1]) if versions else None
+        base = self.table_dir(name)
+        for version in reversed(files.list_dirs(self.spark, base)):
+            if version.startswith("v=") and files.exists(self.spark, join_path(base, version, "_SUCCESS")):
+                return join_path(base, version)
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
