@@ -30,7 +30,7 @@ LEAST_WORDS, WINDOW, MOST_REPEATED = 20, 8, 30
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, SPACES), lambda w: w != "")
+    return F.array_remove(F.split(text, SPACES), "")
 
 
 def rule_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -50,13 +50,15 @@ def rule_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("__words", "")).cast("long"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         "__windows": F.transform("__words", lambda w: F.xxhash64(w))}).drop("__words", "__lines")
-    # Hashes of one word become those of two, four and eight words.
-    for width in (1, 2, 4):
+    # Hashes of one word become those of two and four words.
+    for width in (1, 2):
         step = step.withColumn("__windows", _neighbours(F.col("__windows"), width, lambda a, b: F.xxhash64(a, b)))
-    # Most texts repeat no window; only the others are sorted.
-    step = step.withColumn("__sorted", F.when(
+    # Most texts repeat no four words in a row, so no window either; only the others go on.
+    step = step.withColumn("__windows", F.when(
         F.size(F.array_distinct("__windows")) < F.size("__windows"),
-        F.sort_array(F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("__windows")
+        _neighbours(F.col("__windows"), 4, lambda a, b: F.xxhash64(a, b))))
+    step = step.withColumn("__sorted", F.sort_array(
+        F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).drop("__windows")
     around = F.col("__sorted")
     twice = F.filter(around, lambda w, i: (w.h == F.get(around, i - 1).h) | (w.h == F.get(around, i + 1).h))
     covered = F.aggregate(
@@ -73,11 +75,19 @@ def _neighbours(values: Column, distance: int, join) -> Column:
     return F.zip_with(F.slice(values, F.lit(1), n), F.slice(values, F.lit(distance + 1), n), join)
 
 
+def _tokens(text_col: str) -> Column:
+    return F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))
+
+
+def _pair(a: Column, b: Column) -> Column:
+    """The hash of two tokens in a row, from their own."""
+    return a.bitwiseXOR(F.shiftleft(b, 1))
+
+
 def _with_n_grams(documents: DataFrame, text_col: str) -> DataFrame:
     """``documents`` with ``__grams``: a hash of every token and of every two in a row."""
-    tokens = F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))
-    hashed = documents.withColumn("__tokens", F.transform(tokens, lambda t: F.xxhash64(t)))
-    pairs = _neighbours(F.col("__tokens"), 1, lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1)))
+    hashed = documents.withColumn("__tokens", F.transform(_tokens(text_col), lambda t: F.xxhash64(t)))
+    pairs = _neighbours(F.col("__tokens"), 1, _pair)
     return hashed.withColumn("__grams", F.concat("__tokens", pairs)).drop("__tokens")
 
 
@@ -93,8 +103,14 @@ def n_gram_counts(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     """
     marked = documents.select(id_col, text_col).join(
         trusted.select(F.col(id_col), F.lit(1).alias("trusted")).distinct(), id_col, "left")
-    grams = _with_n_grams(marked, text_col).select(F.coalesce("trusted", F.lit(0)).alias("trusted"),
-                                                   F.explode("__grams").alias("gram"))
+    # The same n-grams as in ``_with_n_grams``, hashed after the explosion, where code is compiled.
+    tokens = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), _tokens(text_col).alias("tokens"))
+    zipped = F.arrays_zip(F.col("tokens").alias("a"), F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1))).alias("b"))
+    hashed = (tokens.select("trusted", F.explode(zipped).alias("near"))
+              .select("trusted", F.xxhash64("near.a").alias("a"),
+                      F.when(F.col("near.b").isNotNull(), F.xxhash64("near.b")).alias("b")))
+    grams = (hashed.select("trusted", F.explode(F.array("a", _pair(F.col("a"), F.col("b")))).alias("gram"))
+             .where("gram is not null"))
     return (grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")))
 
