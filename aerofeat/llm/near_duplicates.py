@@ -143,14 +143,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     signed = saved(signatures(documents, id_col, text_col, words), "signatures")
     present = signed.where("n > 0 and id is not null")
-    classes = saved(present.groupBy("n", "digest1", "digest2").agg(F.min("id").alias("first_id")), "classes")
-    buckets = (present.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-               .select("id", F.explode("buckets").alias("bucket")))
+    classes = saved(present.groupBy("n", "digest1", "digest2")
+                    .agg(F.min("id").alias("first_id"), F.first("buckets").alias("buckets")), "classes")
+    buckets = classes.select(F.col("first_id").alias("id"), F.explode("buckets").alias("bucket"))
     centres = (buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
                .where("centre < last").select("bucket", "centre"))
     candidates = saved(buckets.join(centres, "bucket").where("id > centre")
                        .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "candidates")
-    ends = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
+    # Written first, so that the planner knows its size and need not shuffle all texts to join it.
+    ends = saved(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct(), "candidate-ids")
     sets = saved(_full_sets(documents, id_col, text_col, words, ends), "sets")
     tested = saved(_confirmed(candidates, sets, percent), "tested")
     links = tested.where("linked").select("a", "b")
