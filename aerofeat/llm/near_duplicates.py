@@ -84,9 +84,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     A ``b`` with very many partners is handed out in parts, so no task gets them all.
     """
-    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _STAR_PART).alias("parts"))
+    parts = saved(pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _STAR_PART).alias("parts")), "star-parts")
     dealt = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
-    centres = (parts.join(sets.withColumnRenamed("id", "b"), "b")
+    centres = (parts.join(sets.drop("n").withColumnRenamed("id", "b"), "b")
                .select("b", F.col("shingles").alias("set_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     both = (dealt.select("a", "b", "part").join(centres, ["b", "part"]).drop("part")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
@@ -112,14 +112,14 @@ def _missed_by_stars(tested: DataFrame, roots: DataFrame, sets: DataFrame, perce
     centres = apart.select("b").distinct()
     members = tested.join(centres, "b").select(F.col("a").alias("id")).union(centres).distinct()
     outside = apart.select(F.col("a").alias("id")).union(centres).distinct().withColumn("outside", F.lit(True))
-    own = rooted(members).join(outside, "id", "left").join(sets, "id").withColumn("n", F.size("shingles"))
-    words = own.select("id", F.explode("shingles").alias("shingle"))
+    own = rooted(members).join(outside, "id", "left").join(sets.select("id", "n"), "id")
+    words = sets.join(members, "id").select("id", F.explode("shingles").alias("shingle"))
     shared = words.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
     # Shingles that only one set has come first in its order and match nothing.
     ranked = (words.join(shared, "shingle").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared")))
     rarest = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) - (F.col("n") - F.size("shared"))
-    heads = (own.drop("shingles").join(ranked, "id").withColumn("rarest", rarest.cast("int")).where("rarest > 0")
+    heads = (own.join(ranked, "id").withColumn("rarest", rarest.cast("int")).where("rarest > 0")
              .select("id", "root", "n", "outside", F.size("shared").alias("left"),
                      F.posexplode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("at", "head"))
              .select("id", "root", "n", "outside", (F.col("left") - F.col("at")).alias("left"),
@@ -152,7 +152,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                        .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "candidates")
     # Written first, so that the planner knows its size and need not shuffle all texts to join it.
     ends = saved(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct(), "candidate-ids")
-    sets = saved(_full_sets(documents, id_col, text_col, words, ends), "sets")
+    sets = saved(_full_sets(documents, id_col, text_col, words, ends).withColumn("n", F.size("shingles")), "sets")
     tested = saved(_confirmed(candidates, sets, percent), "tested")
     links = tested.where("linked").select("a", "b")
     roots = connected_components(links)
