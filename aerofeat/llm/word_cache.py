@@ -58,26 +58,32 @@ class WordCache:
         self._ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int64)
         self._starts = np.empty(0, np.int64)
+        self._loose = np.empty(0, bool)
 
     def _learn(self, new: list[str]) -> None:
         ids, lengths = self._encode_many(new)
         self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
         self._lengths = np.concatenate([self._lengths, lengths.astype(np.int64)])
         self._starts = np.cumsum(self._lengths) - self._lengths
+        self._loose = np.concatenate([self._loose, np.fromiter(map(_is_loose, new), bool, len(new))])
+
+    def _learn_new(self) -> None:
+        if new := self._known.take_new():
+            self._learn(new)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         if len(self._known) > _MAX_KNOWN:
             self._forget()
-        places = []
-        for text in texts:
-            # The space that a cut removes belongs to the next cutting.  Cuttings are
-            # known without it; the first of a text, which has none, gets a mark.
-            cut = _CUT.split(text)
-            cut[0] = _FIRST + cut[0]
-            places.append(self._known.numbers(cut))
-        if new := self._known.take_new():
-            self._learn(new)
+        # The space that a cut removes belongs to the next cutting.  Cuttings are known
+        # without it; the first of a text, which has none, gets a mark.
+        places = [self._known.numbers(text.split(" ")) for text in texts]
+        self._learn_new()
+        # Plain splitting also cuts next to other white space; those texts are cut again.
+        for i, at in enumerate(places):
+            if self._loose[at].any():
+                places[i] = self._known.numbers(_CUT.split(texts[i]))
+        self._learn_new()
         for at in places:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 
@@ -94,6 +100,8 @@ class Numbering(dict):
         return number
 
     def numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of a text's cuttings, of which the first gets its mark."""
+        words[0] = _FIRST + words[0]
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
     def take_new(self) -> list[str]:
@@ -102,8 +110,13 @@ class Numbering(dict):
         return new
 
 
-#: Marks the first cutting of a text.  A later cutting never starts with white space.
-_FIRST = "\n"
+#: Marks the first cutting of a text.  A later cutting never starts with a space.
+_FIRST = " "
+
+
+def _is_loose(word: str) -> bool:
+    """Whether a key of the cache is empty or has white space where a cut was made."""
+    return word[-1:].isspace() or not word or (word[0] != _FIRST and word[0].isspace())
 
 
 def as_written(word: str) -> str:
