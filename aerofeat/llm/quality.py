@@ -1,27 +1,31 @@
 """Quality rules: plain counts, and a likelihood ratio between trusted and raw text.
 
 The trusted documents and the whole corpus each give a multinomial distribution over
-hashed n-grams of words and signs.  A document's score is the mean logarithm of the ratio
+n-grams of words and signs.  A document's score is the mean logarithm of the ratio
 of the two over its n-grams: near 0 for text like the trusted one, far below for text of
 a kind that trusted documents lack.  Every document meets the same fixed threshold.
 
-All steps are built-in column functions.  Only the table of ratios, whose size is a
-parameter, passes through the driver.
+All steps are built-in column functions.  The table of ratios has a row for every distinct
+n-gram, so it grows with the corpus.  Its frequent n-grams, of which there can only be a
+fixed number, are sent to every task; occurrences of the others are dealt out to meet theirs.
 """
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerofeat.llm.storage import saved
+
 #: Space and the control characters 9 to 13 separate words.
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: A run of letters and digits, or of signs.
 TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
-BUCKETS = 1 << 16
+#: An n-gram is frequent if it makes up one part in so many of all; there can be no more of them.
+FREQUENT = 1 << 21
+#: Ratios are whole numbers of this fraction, so that sums do not depend on their order.
+FRACTION = 1e-6
 #: Occurrences that a ratio needs to move away from 0.
 PRIOR = 20.0
 THRESHOLD = -0.35
@@ -84,58 +88,51 @@ def _pair(a: Column, b: Column) -> Column:
     return a.bitwiseXOR(F.shiftleft(b, 1))
 
 
-def _with_n_grams(documents: DataFrame, text_col: str) -> DataFrame:
-    """``documents`` with ``__grams``: a hash of every token and of every two in a row."""
-    hashed = documents.withColumn("__tokens", F.transform(_tokens(text_col), lambda t: F.xxhash64(t)))
-    pairs = _neighbours(F.col("__tokens"), 1, _pair)
-    return hashed.withColumn("__grams", F.concat("__tokens", pairs)).drop("__tokens")
-
-
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets)).cast("int")
+def n_grams(documents: DataFrame, column: str, text_col: str = "text") -> DataFrame:
+    """``column`` and ``gram``, the hash of a token or of two in a row, for each in every text."""
+    tokens = documents.select(column, _tokens(text_col).alias("tokens"))
+    zipped = F.arrays_zip(F.col("tokens").alias("a"), F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1))).alias("b"))
+    # Hashed after the explosion, where code is compiled.
+    hashed = (tokens.select(column, F.explode(zipped).alias("near"))
+              .select(column, F.xxhash64("near.a").alias("a"),
+                      F.when(F.col("near.b").isNotNull(), F.xxhash64("near.b")).alias("b")))
+    return (hashed.select(column, F.explode(F.array("a", _pair(F.col("a"), F.col("b")))).alias("gram"))
+            .where("gram is not null"))
 
 
-def n_gram_counts(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  buckets: int = BUCKETS) -> DataFrame:
-    """Occurrences of each bucket of n-grams, in all documents and in trusted ones.
+def n_gram_counts(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Occurrences of each n-gram, in all documents and in trusted ones.
 
     ``trusted`` has the ids of trusted documents.
     """
     marked = documents.select(id_col, text_col).join(
         trusted.select(F.col(id_col), F.lit(1).alias("trusted")).distinct(), id_col, "left")
-    # The same n-grams as in ``_with_n_grams``, hashed after the explosion, where code is compiled.
-    tokens = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), _tokens(text_col).alias("tokens"))
-    zipped = F.arrays_zip(F.col("tokens").alias("a"), F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1))).alias("b"))
-    hashed = (tokens.select("trusted", F.explode(zipped).alias("near"))
-              .select("trusted", F.xxhash64("near.a").alias("a"),
-                      F.when(F.col("near.b").isNotNull(), F.xxhash64("near.b")).alias("b")))
-    grams = (hashed.select("trusted", F.explode(F.array("a", _pair(F.col("a"), F.col("b")))).alias("gram"))
-             .where("gram is not null"))
-    return (grams.groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")))
+    return (n_grams(marked.withColumn("trusted", F.coalesce("trusted", F.lit(0))), "trusted", text_col)
+            .groupBy("gram").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("good")))
 
 
-def ratio_table(counts: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Logarithm of trusted to raw frequency of each bucket.
+def n_gram_ratios(counts: DataFrame) -> DataFrame:
+    """``gram``, ``ratio`` and ``frequent``: the logarithm of trusted to raw frequency.
 
-    A bucket that occurs rarely stays near 0, and all have 0 if no document is trusted.
+    An n-gram that occurs rarely stays near 0, and all have 0 if no document is trusted.
     """
-    rows = counts.collect()  # at most ``buckets`` rows
-    raw, good = sum(r.raw for r in rows), sum(r.good for r in rows)
-    table = [0.0] * buckets
-    for r in rows:
-        expected = r.raw * good / raw
-        table[r.bucket] = round(log((r.good + PRIOR) / (expected + PRIOR)), 4)
-    return table
+    total = counts.agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).first()
+    raw = total.raw or 1
+    expected = F.col("raw") * F.lit((total.good or 0) / raw)
+    ratio = F.log((F.col("good") + PRIOR) / (expected + PRIOR))
+    return counts.select("gram", F.round(ratio / FRACTION).cast("int").alias("ratio"),
+                         (F.col("raw") >= raw / FREQUENT).alias("frequent"))
 
 
-def with_likelihood_ratio(documents: DataFrame, table: list[float], text_col: str = "text") -> DataFrame:
-    """``documents`` with ``score``, the mean log-ratio over a text's n-grams; 0 without any."""
-    # One string that becomes an array once, when the plan is made.
-    ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
-    total = F.aggregate("__grams", F.lit(0.0), lambda sum_, g: sum_ + F.get(ratios, _bucket(g, len(table))))
-    score = F.coalesce(total / F.greatest(F.size("__grams"), F.lit(1)), F.lit(0.0))
-    return _with_n_grams(documents, text_col).withColumn("score", score).drop("__grams")
+def likelihood_ratios(documents: DataFrame, ratios: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+    """``key`` and ``score``, the mean log-ratio over a text's n-grams; no row without any."""
+    grams = n_grams(documents, key, text_col)
+    frequent = F.broadcast(ratios.where("frequent").select("gram", "ratio"))
+    near = grams.join(frequent, "gram", "left")
+    far = grams.join(frequent, "gram", "left_anti").join(ratios.where("not frequent").select("gram", "ratio"), "gram")
+    sums = [part.groupBy(key).agg(F.coalesce(F.sum("ratio"), F.lit(0)).alias("total"), n.alias("n"))
+            for part, n in ((near, F.count(F.lit(1))), (far, F.lit(0).cast("long")))]
+    return sums[0].unionByName(sums[1]).groupBy(key).agg((F.sum("total") * FRACTION / F.sum("n")).alias("score"))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -146,9 +143,13 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     words in repeated windows.  It is kept if it passes them and its score reaches
     ``threshold``.  A null text counts as empty.
     """
-    table = ratio_table(n_gram_counts(documents, trusted, id_col, text_col))
-    slim = documents.select(id_col, text_col)
-    scored = rule_counts(with_likelihood_ratio(slim, table, text_col), text_col)
+    ratios = n_gram_ratios(saved(n_gram_counts(documents, trusted, id_col, text_col), "n-gram-counts"))
+    # Rows with equal id and text share a key; that leaves their mean as it is.
+    slim = documents.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("__key"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scored = (rule_counts(slim, text_col).select(id_col, "__key", *counts)
+              .join(likelihood_ratios(slim, ratios, "__key", text_col), "__key", "left")
+              .withColumn("score", F.coalesce("score", F.lit(0.0))))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return scored.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & (F.col("score") >= threshold)).alias("kept"), "score")
+    return scored.select(id_col, *counts, failed.alias("base_failed"),
+                         (~failed & (F.col("score") >= threshold)).alias("kept"), "score")
