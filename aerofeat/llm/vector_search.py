@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample; its leaves then take all vectors.  A search walks
 the tree through a priority queue: it opens the nearest branch first, whatever its depth,
 and visits leaves in that order.  How many leaves to visit is widened on the sample until
-the wanted recall is reached.  Queries meet the vectors of their leaves in blocks, so a leaf
+the wanted recall is reached; a query whose leaves hold too few vectors goes on.  Queries meet the vectors of their leaves in blocks, so a leaf
 that holds very many equal vectors is shared out over tasks.
 """
 
@@ -70,13 +70,18 @@ def leaves_of(tree: Tree, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def best_leaves(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves in best-bin-first order."""
-    queue, order, found = [(0.0, 0, tree)], 1, []
-    while queue and len(found) < visits:
+def best_leaves(tree: Tree, query: np.ndarray, visits: int, held: dict[int, int] | None = None,
+                least: int = 0) -> list[int]:
+    """The first ``visits`` leaves in best-bin-first order.
+
+    More follow until the leaves hold ``least`` vectors; ``held`` has the number in each.
+    """
+    queue, order, found, near = [(0.0, 0, tree)], 1, [], 0
+    while queue and (len(found) < visits or near < least):
         _, _, node = heapq.heappop(queue)
         if not node.children:
             found.append(node.number)
+            near += held.get(node.number, 0) if held else 0
             continue
         for distance, child in zip((-(node.centres @ query)).tolist(), node.children):
             heapq.heappush(queue, (distance, order, child))
@@ -150,11 +155,13 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
     def asked(batches):
         for batch in batches:
             if len(batch):
-                batch["leaf"] = [best_leaves(tree, v, visits) for v in unit(np.stack(batch.vector))]
+                batch["leaf"] = [best_leaves(tree, v, visits, held, k + 1) for v in unit(np.stack(batch.vector))]
                 yield batch[["id", "vector", "leaf"]].explode("leaf").astype({"leaf": "int64"})
 
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, leaf long"
     stored = saved(rows.mapInPandas(placed, schema), "leaves")
+    # A row for each leaf.  A query may be one of the vectors in its leaves, so it needs one more than ``k``.
+    held = {r.leaf: r["count"] for r in stored.groupBy("leaf").count().collect()}
     asking = saved(rows.where("asks").mapInPandas(asked, schema), "visits")
 
     def blocks(frame: DataFrame, size: int, name: str) -> DataFrame:

@@ -91,3 +91,12 @@ def test_nearest_vectors(spark):
     assert hits / len(out) >= 0.9
     assert list(out[out.query_id == 100].sort_values("rank").vec_id) == [101, 102, 103, 104, 105]
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_lonely_vectors_have_neighbours_too(spark):
+    draw = np.random.default_rng(8)
+    copies = np.repeat(draw.normal(size=(20, 16)), 150, 0)
+    rows = np.vstack([copies, draw.normal(size=(40, 16))]).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") >= 3000).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [5] * 40
