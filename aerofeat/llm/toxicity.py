@@ -1,4 +1,4 @@
-"""Toxicity of whole documents by a recurrent network over all overlapping windows.
+"""Toxicity of whole documents by a recurrent network over overlapping windows.
 
 The network scores windows of words; a document is as toxic as its worst window.  Labels
 are known for documents only, so training alternates: it takes the window of a toxic
@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 from aerofeat.llm.recurrent import Adam, AttentiveGru, word_features
 from aerofeat.llm.word_cache import Numbering, slices
 
-#: Words of a window, and words from the start of one to the start of the next.
-WINDOW, STRIDE = 32, 24
+#: Words of a window, and words from the start of one to the start of the next.  A passage of
+#: up to 25 words lies whole in some window.
+WINDOW, STRIDE = 32, 8
+#: Training needs examples rather than every passage, so its windows are further apart.
+TRAINING_STRIDE = 24
 #: Labelled documents of each class that training uses at most, in the order of a hash.
 SAMPLE = 500
 THRESHOLD = 0.7
@@ -28,9 +31,9 @@ _STEPS = 50
 _LEAST_DOCUMENTS = 4
 
 
-def window_starts(n_words: int) -> range:
+def window_starts(n_words: int, stride: int = STRIDE) -> range:
     """Starts of the windows that cover ``n_words`` words; none without words."""
-    return range(0, max(n_words - WINDOW + STRIDE, 1) if n_words else 0, STRIDE)
+    return range(0, max(n_words - WINDOW + stride, 1) if n_words else 0, stride)
 
 
 class WindowScorer:
@@ -84,7 +87,7 @@ def train(texts: list[str], toxic: list[int], epochs: int = 4, seed: int = 3) ->
     windows, owner = [], []
     for i, words in enumerate(split):
         ids = [vocabulary[w] for w in words]
-        for s in window_starts(len(ids)):
+        for s in window_starts(len(ids), TRAINING_STRIDE):
             windows.append(ids[s:s + WINDOW])
             owner.append(i)
     owner = np.array(owner)
