@@ -22,9 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, by runs of five words."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, by runs of five words: that with the smallest id.
+
+    Rows are compared by a number of their own, as ids may be null or repeated.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    members = saved(groups.select(F.col("doc_id").alias("__row"), "component_id")
+                    .join(rows.select("__row", "doc_id"), "__row"), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = members.groupBy("component_id").agg(first.alias("__row"))
+    copies = members.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
