@@ -14,6 +14,8 @@ BLOCK_TAGS = frozenset(
 #: Elements whose content is not text of the page.
 HIDDEN_TAGS = frozenset("head script style template noscript textarea title svg math iframe object".split())
 _RAW_TAGS = frozenset("script style textarea title iframe".split())
+#: Any other element, or text, ends an open head.
+_HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag that ends an open element of the same group, and what shields outer ones.
 _REPLACES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -64,6 +66,8 @@ def leaf_blocks(html: str) -> list[Block]:
     while at < end:
         found = _MARKUP.search(html, at)
         text = html[at:found.start() if found else end]
+        if stack and stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not hidden:
             parts.append(unescape(text))
             link_chars += len(text) if links > 0 else 0
@@ -83,6 +87,8 @@ def leaf_blocks(html: str) -> list[Block]:
                     close(depth)
                     break
             continue
+        if stack and stack[-1][0] == "head" and tag not in _HEAD_TAGS:
+            close(len(stack) - 1)
         if tag in _RAW_TAGS:  # its content is no markup
             stop = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
             at = stop.start() if stop else end

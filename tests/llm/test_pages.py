@@ -19,6 +19,11 @@ def test_blocks_of_untidy_markup():
     assert [b.text for b in leaf_blocks(page)] == ["a & b c", "d e", "f", "g", "h <"]
 
 
+@pytest.mark.parametrize("start", ["<p>text", "text", "<span>text</span>", "<template><p>no</p></template><div>text"])
+def test_a_head_without_end_hides_no_text(start):
+    assert [b.text for b in leaf_blocks(f"<head><title>x</title>\n<meta name=a>{start}")] == ["text"]
+
+
 def test_held_out_pages(model):
     wrong = total = 0
     for html, labels in labelled_pages(300, seed=99):
