@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from aerofeat.llm.word_cache import WordCache, as_written, slices
+from aerofeat.llm.word_cache import as_written, kept_cache, slices
 
 #: The split pattern published with the rank files: contractions, words, numbers,
 #: other signs, white space.
@@ -52,18 +51,14 @@ class ByteBpe:
             if token[:i] in self.ranks and token[i:] in self.ranks}
         self._pair_keys = np.array(sorted(self._pairs), np.int64)
         self._pair_ranks = np.array([self._pairs[k] for k in self._pair_keys.tolist()], np.int64)
-        self._cache = WordCache(self._encode_cuttings)
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        return self._cache.encode(texts)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
         tokens = self.tokens
         return b"".join([tokens[i] for i in ids.tolist()])
 
-    def _encode_cuttings(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_cuttings(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the cuttings of a ``WordCache``, and how many each has."""
         split = [self._pattern.findall(as_written(key)) for key in keys]
         distinct = list({piece for pieces in split for piece in pieces})
         coded = dict(zip(distinct, self.encode_pieces([p.encode("utf-8", "surrogatepass") for p in distinct])))
@@ -201,10 +196,11 @@ def encode_documents(documents: DataFrame, ranks_path: str, id_col: str = "doc_i
     """
     def encoded(batches):
         bpe = encoder(ranks_path)
+        words = kept_cache(bpe.encode_cuttings)
         for batch in batches:
             keys, done = batch.column(0), 0
             for texts in slices(batch.column(1).to_pylist()):
-                ids = list(bpe.encode(texts))
+                ids = list(words.encode(texts))
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.concatenate(ids).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -227,11 +223,12 @@ def encoding_digests(documents: DataFrame, ranks_path: str, id_col: str = "doc_i
     """
     def digested(batches):
         bpe = encoder(ranks_path)
+        words = kept_cache(bpe.encode_cuttings)
         names = {i: str(i) for i in bpe.tokens}
         for batch in batches:
             counts, of_ids, of_text = [], [], []
             for texts in slices(batch.column(1).to_pylist()):
-                for ids in bpe.encode(texts):
+                for ids in words.encode(texts):
                     counts.append(len(ids))
                     of_ids.append(hashlib.sha256(" ".join([names[i] for i in ids.tolist()]).encode()).hexdigest())
                     of_text.append(hashlib.sha256(bpe.decode(ids)).hexdigest())

@@ -27,7 +27,7 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a byte array."""
     space = _SPACE[raw]
     starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
@@ -58,7 +58,7 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
         total += len(held[-1])
         if total >= _SLICE or i == len(texts) - 1:
             bounds = np.cumsum([0, *(len(t) + 1 for t in held)])
-            starts, words = _word_hashes(np.frombuffer(b"\n".join(held) + b"\n", np.uint8))
+            starts, words = word_hashes(np.frombuffer(b"\n".join(held) + b"\n", np.uint8))
             runs = _joined(words, size)
             edges = np.searchsorted(starts, bounds).tolist()
             for lo, hi in zip(edges, edges[1:]):

@@ -28,26 +28,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofeat.llm.storage import mounted_path
-from aerofeat.llm.word_cache import WordCache, as_written, slices
+from aerofeat.llm.word_cache import EncodeMany, as_written, kept_cache, slices
 
 NULL_ID = np.iinfo(np.int64).min
+#: How byte-level vocabularies write a space, and words encoded in one string.
+_SPACE_SIGN, _TOGETHER = "\u0120", 1024
 
 
 @lru_cache(maxsize=2)
-def _cache(path: str) -> tuple[WordCache, int]:
-    """An encoder for a tokenizer file and its vocabulary size, once in each process."""
+def tokenizer_encoder(path: str) -> tuple[EncodeMany, int]:
+    """What a ``WordCache`` encodes with, and the vocabulary size; loaded once in each process."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode_many(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [e.ids for e in tokenizer.encode_batch_fast(
-            [as_written(key) for key in keys], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        return np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum())), lengths
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, number in tokenizer.get_vocab().items():
+        opens[number] = token.startswith(_SPACE_SIGN)
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordCache(encode_many), tokenizer.get_vocab_size()
+    def encode_many(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Plain words are encoded many at a time: only the first token of each opens with a space.
+        alone = np.fromiter((" " in k or not k or k[0].isspace() or k[-1].isspace() for k in keys), bool, len(keys))
+        plain = [key for key, own in zip(keys, alone.tolist()) if not own]
+        joined = np.concatenate([np.empty(0, np.uint32), *ids_of(
+            [" " + " ".join(plain[lo:lo + _TOGETHER]) for lo in range(0, len(plain), _TOGETHER)])])
+        others = ids_of([as_written(keys[i]) for i in np.flatnonzero(alone)])
+        lengths = np.empty(len(keys), np.int64)
+        lengths[~alone] = np.diff(np.r_[np.flatnonzero(opens[joined]), len(joined)])
+        lengths[alone] = list(map(len, others))
+        ids, owner = np.empty(int(lengths.sum()), np.uint32), np.repeat(alone, lengths)
+        ids[~owner], ids[owner] = joined, np.concatenate([np.empty(0, np.uint32), *others])
+        return ids, lengths
+
+    return encode_many, tokenizer.get_vocab_size()
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int,
@@ -65,7 +82,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 
     def written(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        cache, vocabulary = _cache(tokenizer_path)
+        encode_many, vocabulary = tokenizer_encoder(tokenizer_path)
+        cache = kept_cache(encode_many)
         width = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         names = [os.path.join(root, f"{kind}-{part:06d}.bin") for kind in ("tokens", "ends", "docs")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofeat.llm.recurrent import Adam, AttentiveGru, word_features
-from aerofeat.llm.word_cache import Numbering, slices
+from aerofeat.llm.word_cache import Numbering, release_cache, slices
 
 #: Words of a window, and words from the start of one to the start of the next.  A passage of
 #: up to 25 words lies whole in some window.
@@ -25,7 +25,8 @@ TRAINING_STRIDE = 24
 #: Labelled documents of each class that training uses at most, in the order of a hash.
 SAMPLE = 500
 THRESHOLD = 0.7
-_MAX_KNOWN = 400_000
+#: Bytes of known words that a scorer keeps between slices of texts.
+_MAX_BYTES = 100_000_000
 _BATCH = 4_096
 _STEPS = 50
 _LEAST_DOCUMENTS = 4
@@ -44,12 +45,12 @@ class WindowScorer:
         self._forget()
 
     def _forget(self) -> None:
-        self._rows = Numbering()
+        self._rows = Numbering(bytes_of_a_word=150 + 24 * self.network.hidden)
         self._gates = np.zeros((0, 6 * self.network.hidden), np.float32)
 
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Score of each window, and the document it belongs to."""
-        if len(self._rows) > _MAX_KNOWN:
+        if self._rows.size > _MAX_BYTES:
             self._forget()
         rows = [self._rows.numbers(text.split()) for text in texts]
         if new := self._rows.take_new():
@@ -191,6 +192,7 @@ def score_toxicity(documents: DataFrame, network: AttentiveGru, text_col: str =
     shared = documents.sparkSession.sparkContext.broadcast((network.w, network.hidden))
 
     def scored(batches):
+        release_cache()
         weights, hidden = shared.value
         own = AttentiveGru(hidden=hidden)
         own.w = weights

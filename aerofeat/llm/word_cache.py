@@ -15,8 +15,8 @@ import numpy as np
 
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
-#: Distinct cuttings kept between slices, and characters encoded at a time.
-_MAX_KNOWN = 800_000
+#: Bytes of distinct cuttings kept between slices, and characters encoded at a time.
+_MAX_BYTES = 160_000_000
 _SLICE_CHARS = 4_000_000
 
 EncodeMany = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -42,6 +42,23 @@ def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return pool[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
 
+#: The cache that later tasks in this process go on with, and what it encodes with.
+_kept: dict[object, WordCache] = {}
+
+
+def kept_cache(encode_many: EncodeMany) -> WordCache:
+    """The process's cache for ``encode_many``.  There is one at most: another one is let go."""
+    if encode_many not in _kept:
+        release_cache()
+        _kept[encode_many] = WordCache(encode_many)
+    return _kept[encode_many]
+
+
+def release_cache() -> None:
+    """Free the words that earlier tasks left in this process, for a task that needs the memory."""
+    _kept.clear()
+
+
 class WordCache:
     """Encodes texts through ``encode_many``, which gets each distinct cutting once.
 
@@ -71,37 +88,46 @@ class WordCache:
         if new := self._known.take_new():
             self._learn(new)
 
+    def _numbers(self, cuttings: list[str]) -> np.ndarray:
+        cuttings[0] = _FIRST + cuttings[0]
+        return self._known.numbers(cuttings)
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        if len(self._known) > _MAX_KNOWN:
+        if self._known.size + self._ids.nbytes > _MAX_BYTES:
             self._forget()
         # The space that a cut removes belongs to the next cutting.  Cuttings are known
         # without it; the first of a text, which has none, gets a mark.
-        places = [self._known.numbers(text.split(" ")) for text in texts]
+        places = [self._numbers(text.split(" ")) for text in texts]
         self._learn_new()
         # Plain splitting also cuts next to other white space; those texts are cut again.
         for i, at in enumerate(places):
             if self._loose[at].any():
-                places[i] = self._known.numbers(_CUT.split(texts[i]))
+                places[i] = self._numbers(_CUT.split(texts[i]))
         self._learn_new()
         for at in places:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 
 
 class Numbering(dict):
-    """Numbers words in the order of their first appearance."""
+    """Numbers words in the order of their first appearance.
+
+    ``size`` estimates the bytes that the words and what is kept of them take.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, bytes_of_a_word: int = 200) -> None:
         self._new: list[str] = []
+        self._each = bytes_of_a_word
+        self.size = 0
 
     def __missing__(self, word: str) -> int:
         self._new.append(word)
+        self.size += self._each + len(word)
         self[word] = number = len(self)
         return number
 
     def numbers(self, words: list[str]) -> np.ndarray:
-        """The numbers of a text's cuttings, of which the first gets its mark."""
-        words[0] = _FIRST + words[0]
+        """The number of each word."""
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
     def take_new(self) -> list[str]:
