@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofeat.llm import byte_bpe, main_text, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search
+from aerofeat.llm import byte_bpe, main_text, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search, whitening
 from aerofeat.llm.storage import new_folder
 from aerofeat.session import join_path
 
@@ -93,3 +93,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.component_rows(_table(spark, data_dir, "embeddings"))
