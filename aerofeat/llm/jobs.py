@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofeat.llm import byte_bpe, main_text, mixing, near_duplicates, quality, secret_ledger, token_files, toxicity, url_filter, vector_search, whitening
+from aerofeat.llm import byte_bpe, main_text, mixing, near_duplicates, packing, quality, secret_ledger, token_files, toxicity, url_filter, vector_search, whitening
 from aerofeat.llm.storage import new_folder
 from aerofeat.session import join_path
 
 #: Target weights of the mixed corpus; sources that are not listed weigh 1.
 SOURCE_WEIGHTS = {"src0": 2.0, "src1": 3.0, "src2": 0.5}
 END_OF_DOCUMENT = 2
+#: Ends each document in packed sequences.
+END_OF_PIECE = 0
 URL_RULES = {
     "com/": "allow",
     "example.com/en/": "block",
@@ -98,3 +100,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading whitened components of every embedding."""
     return whitening.component_rows(_table(spark, data_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences with documents like them."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), path, END_OF_PIECE)
+    return packing.piece_digests(packed, packing.token_type(packing.tokenizer_encoder(path)[1], END_OF_PIECE))

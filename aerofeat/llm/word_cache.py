@@ -35,11 +35,16 @@ def slices(texts: Sequence[str | None]) -> Iterator[list[str]]:
         yield held
 
 
-def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs ``pool[start:start + length]``, one after another."""
+def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + length - 1`` of each stretch, one after another."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return pool[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
+    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``pool[start:start + length]``, one after another."""
+    return pool[places(starts, lengths)]
 
 
 #: The cache that later tasks in this process go on with, and what it encodes with.
@@ -98,14 +103,14 @@ class WordCache:
             self._forget()
         # The space that a cut removes belongs to the next cutting.  Cuttings are known
         # without it; the first of a text, which has none, gets a mark.
-        places = [self._numbers(text.split(" ")) for text in texts]
+        rows = [self._numbers(text.split(" ")) for text in texts]
         self._learn_new()
         # Plain splitting also cuts next to other white space; those texts are cut again.
-        for i, at in enumerate(places):
+        for i, at in enumerate(rows):
             if self._loose[at].any():
-                places[i] = self._numbers(_CUT.split(texts[i]))
+                rows[i] = self._numbers(_CUT.split(texts[i]))
         self._learn_new()
-        for at in places:
+        for at in rows:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 
 
