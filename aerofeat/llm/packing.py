@@ -34,6 +34,8 @@ WINDOW = 1024
 SHARD = 1024
 #: The usual constants of BM25: how soon repetition saturates, and how much length counts.
 K1, B = 1.2, 0.75
+#: A token that one text in so many has is common.
+_DENSE = 8
 _PIECES = ["start", "doc_tokens", "token_ids"]
 
 
@@ -107,17 +109,28 @@ class ShardIndex:
         posting = np.repeat(np.arange(len(opens)), sizes)
         # A token that only one text has, or that says nothing, finds no neighbour.
         useful = (sizes[posting] > 1) & (weight > 0)
+        # Tokens that many texts have are kept as whole columns, which add up faster than lists.
+        often = sizes >= max(2, self.n // _DENSE)
+        column = np.cumsum(often) - 1
+        full = useful & often[posting]
+        self._columns = np.zeros((int(often.sum()), self.n))
+        self._columns[column[posting[full]], owner[full]] = weight[full]
         self._owner, self._weight = owner, weight
         self._opens, self._sizes = opens, sizes
-        by_text = np.flatnonzero(useful)[np.argsort(owner[useful], kind="stable")]
-        self._terms = posting[by_text]
-        self._of_text = np.searchsorted(owner[by_text], np.arange(self.n + 1))
+        self._common = self._by_text(owner, column[posting], full)
+        self._rare = self._by_text(owner, posting, useful & ~full)
+
+    def _by_text(self, owner: np.ndarray, term: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+        """The chosen terms of each text."""
+        at = np.flatnonzero(chosen)
+        at = at[np.argsort(owner[at], kind="stable")]
+        return np.split(term[at], np.searchsorted(owner[at], np.arange(1, self.n)))
 
     def scores(self, text: int) -> np.ndarray:
         """How well each text answers the tokens of text number ``text``."""
-        terms = self._terms[self._of_text[text]:self._of_text[text + 1]]
-        at = places(self._opens[terms], self._sizes[terms])
-        return np.bincount(self._owner[at], self._weight[at], self.n)
+        rare = self._rare[text]
+        at = places(self._opens[rare], self._sizes[rare])
+        return np.bincount(self._owner[at], self._weight[at], self.n) + self._columns[self._common[text]].sum(0)
 
 
 def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:

@@ -15,6 +15,8 @@ import numpy as np
 
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
+#: Signs that never merge with a letter before them.
+_SIGNS = ".,;:!?"
 #: Bytes of distinct cuttings kept between slices, and characters encoded at a time.
 _MAX_BYTES = 160_000_000
 _SLICE_CHARS = 4_000_000
@@ -82,16 +84,29 @@ class WordCache:
         self._starts = np.empty(0, np.int64)
         self._loose = np.empty(0, bool)
 
-    def _learn(self, new: list[str]) -> None:
-        ids, lengths = self._encode_many(new)
-        self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
-        self._lengths = np.concatenate([self._lengths, lengths.astype(np.int64)])
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._loose = np.concatenate([self._loose, np.fromiter(map(_is_loose, new), bool, len(new))])
-
     def _learn_new(self) -> None:
-        if new := self._known.take_new():
-            self._learn(new)
+        """Encode the new cuttings.  A word with signs behind it is put together from both."""
+        new, first = self._known.take_new(), len(self._lengths)
+        if not new:
+            return
+        stems = [key.rstrip(_SIGNS) for key in new]
+        joined = np.fromiter((len(stem) < len(key) and stem[-1:].isalpha() for stem, key in zip(stems, new)), bool, len(new))
+        whole = np.flatnonzero(joined)
+        parts = [part for i in whole.tolist() for part in (stems[i], _FIRST + new[i][len(stems[i]):])]
+        of_parts = self._known.numbers(parts)
+        new += self._known.take_new()
+        alone = np.r_[np.flatnonzero(~joined), np.arange(len(joined), len(new))]
+        ids, lengths = self._encode_many([new[i] for i in alone.tolist()])
+        self._loose = np.concatenate([self._loose, np.fromiter(map(_is_loose, new), bool, len(new))])
+        self._lengths, self._starts = (np.concatenate([known, np.zeros(len(new), np.int64)]) for known in (self._lengths, self._starts))
+        self._lengths[first + alone] = lengths
+        self._starts[first + alone] = len(self._ids) + np.cumsum(lengths) - lengths
+        self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
+        starts, lengths = self._starts[of_parts], self._lengths[of_parts]
+        both = lengths.reshape(-1, 2).sum(1)
+        self._lengths[first + whole] = both
+        self._starts[first + whole] = len(self._ids) + np.cumsum(both) - both
+        self._ids = np.concatenate([self._ids, gather(self._ids, starts, lengths)])
 
     def _numbers(self, cuttings: list[str]) -> np.ndarray:
         cuttings[0] = _FIRST + cuttings[0]
