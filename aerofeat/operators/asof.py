@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 _EPOCH = dt.date(1970, 1, 1)
 
 
-def _bucket(ts_col: str, bucket_days: int):
+def time_bucket(ts_col: str, bucket_days: int):
+    """Number of the stretch of ``bucket_days`` days that holds a time."""
     days = F.datediff(F.to_date(F.col(ts_col)), F.lit(_EPOCH))
     return F.floor(days / F.lit(bucket_days)).cast("long")
 
@@ -89,13 +90,13 @@ def asof_join(spine: DataFrame, features: DataFrame, keys: Sequence[str],
         usable = usable & F.col(k).isNotNull()
     feats = (features.where(usable)
              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                     _bucket(feature_ts, bucket_days).alias("_b"),
+                     time_bucket(feature_ts, bucket_days).alias("_b"),
                      F.col(feature_ts).alias("_t"), F.lit(0).alias("_kind"),
                      F.lit(None).cast(spine.schema).alias("_spine"),
                      feat_struct.alias("_feat")))
     feat_type = feats.schema["_feat"].dataType
     spines = spine.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                          _bucket(spine_ts, bucket_days).alias("_b"),
+                          time_bucket(spine_ts, bucket_days).alias("_b"),
                           F.col(spine_ts).alias("_t"), F.lit(1).alias("_kind"),
                           F.struct(*spine_cols).alias("_spine"),
                           F.lit(None).cast(feat_type).alias("_feat"))

@@ -8,6 +8,7 @@ case and spaces matter and nothing is trimmed.  Repeated rows count each time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +36,17 @@ def year_range(col: str, first_year: int, last_year: int):
 
 
 def valid_flights(flights: DataFrame, first_year: int = FIRST_FEATURE_YEAR,
-                  last_year: int = LAST_FEATURE_YEAR) -> DataFrame:
+                  last_year: int = LAST_FEATURE_YEAR, also: Sequence[str] = ()) -> DataFrame:
     """Flights with a known arrival delay in the feature years, with ``flight_year``.
 
     Null origin, destination or carrier are kept: each profile checks only its
-    own keys.
+    own keys.  ``also`` names further columns to keep.
     """
     return (flights
             .where(F.col("arr_delay").isNotNull() & year_range("flight_date", first_year, last_year))
             .select("flight_date", F.year("flight_date").cast("long").alias("flight_year"),
                     "origin", "dest", "unique_carrier", "arr_delay", "distance",
-                    "crs_elapsed_time"))
+                    "crs_elapsed_time", *also))
 
 
 def origin_sums(valid: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from aerofeat.plans import known_features
 from aerofeat.plans import store as fs
 from aerofeat.plans.catch_up import catch_up, last_end
 from aerofeat.plans.warehouse import Warehouse
@@ -193,6 +194,12 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.training_set(wh.input("training_spine"), wh.feature_tables())
 
 
+def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spine row with the delay profiles of its year from flights loaded by its time."""
+    wh = Warehouse(spark, data_dir)
+    return known_features.features_as_known(wh.input("training_spine"), wh.input("flight_records"))
+
+
 def publish_serving_snapshot(spark: SparkSession, data_dir: str,
                              target: serving.ServingTarget | None = None) -> DataFrame:
     """Publish the origin snapshot to the configured serving target and read it back."""

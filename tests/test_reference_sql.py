@@ -31,7 +31,8 @@ def test_query_matches_reference_sql(spark, query):
 ODD_QUERIES = ["airport_origin_stats", "carrier_stats", "route_stats", "airport_locations",
                "station_year_climate", "airport_weather_stats", "nearest_station_match",
                "score_flights", "training_set", "point_in_time_join", "materialize_snapshot",
-               "latest_scores", "compare_years", "latency_summary", "carrier_display_names"]
+               "latest_scores", "compare_years", "latency_summary", "carrier_display_names",
+               "features_as_known"]
 
 
 @pytest.mark.parametrize("query", ODD_QUERIES)
