@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerofeat.plans import fleet as fv
 from aerofeat.plans import scoring as sc
 from aerofeat.plans.warehouse import Warehouse
+from aerofeat.sources.public_files import PublicFiles
 
 SEARCH_TEXT = "  Ka "
 
@@ -21,6 +22,11 @@ def airport_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return _map(Warehouse(spark, data_dir))
 
 
+def map_from_public_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same map rows, built from the public files of a folder as they are published."""
+    return _map(Warehouse(spark, data_dir, inputs=PublicFiles(spark, data_dir)))
+
+
 def airport_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year delay and weather trend of each airport."""
     wh = Warehouse(spark, data_dir)

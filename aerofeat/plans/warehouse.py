@@ -26,8 +26,8 @@ from aerofeat.plans import flights as fl
 from aerofeat.plans import weather as wx
 from aerofeat.session import join_path, work_dir
 from aerofeat.sources import files
-from aerofeat.sources.schemas import RAW_TABLES
-from aerofeat.sources.tables import TableStore, has_input, input_path, read_input
+from aerofeat.sources.public_files import PublicFiles
+from aerofeat.sources.tables import TableInputs, TableStore
 
 FEATURE_TABLES = ("airport_locations", "airport_origin_stats", "carrier_stats",
                   "route_stats", "airport_weather_stats", "carrier_names")
@@ -46,19 +46,20 @@ def or_none(what: str, make: Callable[[], Any]) -> Any:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    """``inputs`` says how the raw tables are stored; by default each is a table of ``data_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
+                 inputs: TableInputs | PublicFiles | None = None):
         self.spark = spark
-        self.data_dir = data_dir
+        self.inputs = inputs or TableInputs(spark, data_dir)
         if root is None:
-            present = [input_path(spark, data_dir, n) for n in RAW_TABLES
-                       if has_input(spark, data_dir, n)]
-            root = join_path(work_dir(spark), "warehouse", files.fingerprint(spark, *present))
+            root = join_path(work_dir(spark), "warehouse", files.fingerprint(spark, *self.inputs.paths()))
         self.root = root
         self.store = TableStore(spark, root)
 
     # raw inputs -----------------------------------------------------------
     def input(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
+        return self.inputs.read(name)
 
     # derived tables -------------------------------------------------------
     def compute(self, name: str) -> DataFrame:

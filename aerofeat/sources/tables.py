@@ -78,6 +78,21 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
         return False
 
 
+class TableInputs:
+    """The raw tables of one folder, as ``<name>.parquet`` or ``<name>``, under their declared types."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def paths(self) -> list[str]:
+        """Where the tables that exist are."""
+        return [input_path(self.spark, self.data_dir, name) for name in RAW_TABLES if has_input(self.spark, self.data_dir, name)]
+
+    def read(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, name)
+
+
 def _new_version_name() -> str:
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

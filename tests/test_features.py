@@ -145,19 +145,25 @@ def test_declared_schema_rejects_mistyped_column(spark, scratch):
 
 
 def test_airport_csv_round_trip_keeps_quotes_commas_and_markers(spark, scratch):
-    from aerofeat.sources.airports_csv import read_airports_csv, write_airports_csv
+    from aerofeat.sources.airports_csv import CSV_COLUMNS, read_airports_csv, write_airports_csv
 
     directory = spark.createDataFrame(
         [(1, 'Selbel Regional Airport, Terminal "Sel"', "Nalka", "United States", "FWS", "KFWS",
           46.49, -110.78, 5666, -7.0, "A", "airport"),
          (2, "Zürich \\N-free name", "Zürich", "Switzerland", "\\N", "LSZH", 47.46, 8.55, None, 1.0,
-          "E", "airport")],
+          "E", "airport"),
+         (3, "two\nlines\r\nand \\ a backslash\\", "", "", "ABC", None, 0.1 + 0.2, -1e-7, None, None, "", "airport"),
+         (4, "  outer spaces ", None, None, "ABD", "", 1 / 3, 5e-324, 0, 0.0, None, '"')],
         "airport_ref long, name string, city string, country string, iata string, icao string, "
         "latitude double, longitude double, altitude_ft long, utc_offset double, dst string, kind string")
     write_airports_csv(directory, scratch + "/airports")
     back = read_airports_csv(spark, scratch + "/airports")
     assert back.schema == directory.schema
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, directory.collect()))
+    write_airports_csv(directory, scratch + "/short", CSV_COLUMNS[:8])
+    short = read_airports_csv(spark, scratch + "/short").orderBy("airport_ref").collect()
+    assert [tuple(r)[:8] for r in short] == [tuple(r)[:8] for r in directory.orderBy("airport_ref").collect()]
+    assert all(r.kind is None and r.altitude_ft is None for r in short)
 
 
 def test_feature_source_from_path_and_catalog(spark, scratch):
