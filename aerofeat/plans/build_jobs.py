@@ -8,6 +8,7 @@ exactly what later jobs read.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -17,8 +18,9 @@ from pyspark.sql import types as T
 from aerofeat.plans import delay_studies
 from aerofeat.plans import flights as fl
 from aerofeat.plans import weather as wx
+from aerofeat.plans.refresh import RefreshedTables
 from aerofeat.plans.warehouse import FEATURE_TABLES, Warehouse, or_none
-from aerofeat.session import join_path
+from aerofeat.session import join_path, work_dir
 from aerofeat.sources import files
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -201,6 +203,19 @@ def export_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     return export_tables(spark, tables, target)
 
 
+def refresh_from_new_flights(spark: SparkSession, data_dir: str, loads_dir: str | None = None,
+                             folder: str | None = None) -> DataFrame:
+    """Take in the loads of flights that are new, and report all loads so far.
+
+    Each sub-folder of ``loads_dir`` (by default ``flight_loads`` in ``data_dir``) is one load.
+    The tables are kept in ``folder``, by default one that belongs to ``loads_dir``, where a
+    later application with the same ``spark.aerofeat.home`` goes on.
+    """
+    loads_dir = loads_dir or join_path(data_dir, "flight_loads")
+    folder = folder or join_path(work_dir(spark), "refreshed", hashlib.sha1(loads_dir.encode()).hexdigest()[:12])
+    return RefreshedTables(Warehouse(spark, data_dir), folder).take_in_new(loads_dir)
+
+
 def flight_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw flight record by year."""
     wh = Warehouse(spark, data_dir)

@@ -119,52 +119,47 @@ def route_year_stats(flights: DataFrame) -> DataFrame:
                       agg.availability_after_year(F.col("flight_year")), agg.ROUTE_FEATURES)
 
 
-# grouping_id bits follow the grouping columns: origin, carrier, year, route.
-ORIGIN_SET, CARRIER_SET, ROUTE_SET = 0b0101, 0b1001, 0b1110
+def flight_sums(flights: DataFrame) -> DataFrame:
+    """Additive sums by origin, destination, carrier and year, from one scan of the flights.
 
+    Every table about flights derives from this one, and sums of later flights are added to
+    it.  Its size is bounded by the routes, carriers and years, not by the flights.  Flights
+    that count in no profile stand under a null year, because their codes still matter.
+    """
+    counts = F.col("arr_delay").isNotNull() & year_range("flight_date", FIRST_FEATURE_YEAR, LAST_FEATURE_YEAR)
+    year = F.when(counts, F.year("flight_date").cast("long"))
+    return (flights.groupBy("origin", "dest", "unique_carrier", year.alias("flight_year"))
+            .agg(*agg.delay_sums()))
 
-def profile_sums(flights: DataFrame) -> DataFrame:
-    """Additive sums of the origin, carrier and route profiles in one aggregation.
 
-    One ``GROUPING SETS`` aggregation over a single scan of the flights; each
-    row is expanded once per set and combined map-side.  The result is small
-    (one row per origin-year, carrier-year and route) and should be committed
-    once, then split with ``profiles_from_sums``: split directly, the
-    optimizer would push each set's filter below the aggregation and scan the
-    flights once per table again.
-    """
-    valid = valid_flights(flights).withColumn(
-        "route_id", route_key(F.col("origin"), F.col("dest")))
-    return (valid.groupingSets(
-        [[F.col("origin"), F.col("flight_year")],
-         [F.col("unique_carrier"), F.col("flight_year")],
-         [F.col("route_id")]],
-        F.col("origin"), F.col("unique_carrier"), F.col("flight_year"), F.col("route_id"))
-        .agg(*agg.delay_sums(), F.grouping_id().alias("grouping_set")))
+def merged_flight_sums(sums: DataFrame) -> DataFrame:
+    """The sums of several loads of flights as one."""
+    return sums.groupBy("origin", "dest", "unique_carrier", "flight_year").agg(*agg.merge_sums(agg.DELAY_SUMS))
 
 
 def profiles_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
-    """The three profile tables from the committed grouping-set sums."""
-    of = F.col("grouping_set")
-    origin = (sums.where((of == ORIGIN_SET) & F.col("origin").isNotNull())
-              .withColumnRenamed("origin", "airport_id"))
-    carrier = (sums.where((of == CARRIER_SET) & F.col("unique_carrier").isNotNull())
-               .withColumnRenamed("unique_carrier", "carrier_id"))
-    route = sums.where((of == ROUTE_SET) & F.col("route_id").isNotNull())
+    """The three profile tables, rolled up from the written flight sums."""
+    valid = sums.where(F.col("flight_year").isNotNull()).withColumns({
+        "airport_id": F.col("origin"), "carrier_id": F.col("unique_carrier"),
+        "route_id": route_key(F.col("origin"), F.col("dest"))})
+
+    def rolled_up(key: str, *more: str) -> DataFrame:
+        return valid.where(F.col(key).isNotNull()).groupBy(key, *more).agg(*agg.merge_sums(agg.DELAY_SUMS))
+
     return {
-        "airport_origin_stats": finish_origin(origin),
-        "carrier_stats": finish_carrier(carrier),
-        "route_stats": finish_route(route),
+        "airport_origin_stats": finish_origin(rolled_up("airport_id", "flight_year")),
+        "carrier_stats": finish_carrier(rolled_up("carrier_id", "flight_year")),
+        "route_stats": finish_route(rolled_up("route_id")),
     }
 
 
 def delay_profiles(flights: DataFrame) -> dict[str, DataFrame]:
-    """Origin, carrier and route profiles (lazy; see ``profile_sums`` for one scan)."""
-    return profiles_from_sums(profile_sums(flights))
+    """Origin, carrier and route profiles (lazy; write ``flight_sums`` first for one scan)."""
+    return profiles_from_sums(flight_sums(flights))
 
 
 def origin_codes(flights: DataFrame) -> DataFrame:
-    """Distinct non-null origin codes of all flights (any year, any delay)."""
+    """Distinct non-null origin codes of all flights (any year, any delay), or of their sums."""
     return flights.where(F.col("origin").isNotNull()).select("origin").distinct()
 
 

@@ -66,6 +66,8 @@ class Warehouse:
         """The lazy plan of a derived table, over raw inputs and other tables."""
         if name == "flights":
             return self.input("flight_records")
+        if name == "flight_sums":
+            return fl.flight_sums(self.input("flight_records"))
         if name == "airport_locations":
             return fl.airport_locations(self.input("airport_directory"), self.input("flight_records"))
         if name == "airport_origin_stats":
@@ -103,28 +105,29 @@ class Warehouse:
     def feature_tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in FEATURE_TABLES}
 
-    def build_profiles(self) -> dict[str, DataFrame]:
-        """The three flight profiles from one committed grouping-set aggregation."""
-        sums = self.store.replace(fl.profile_sums(self.input("flight_records")), "flight_profile_sums")
-        return {name: self.store.replace(df, name) for name, df in fl.profiles_from_sums(sums).items()}
+    def build_flight_tables(self) -> dict[str, DataFrame | None]:
+        """The flight profiles and the airport locations, from one scan of the flights."""
+        sums = self.build("flight_sums")
+        tables = {name: self.store.replace(df, name) for name, df in fl.profiles_from_sums(sums).items()}
+        tables["airport_locations"] = or_none("airport_locations", lambda: self.store.replace(
+            fl.airport_locations(self.input("airport_directory"), sums), "airport_locations"))
+        return tables
 
     def build_all(self) -> dict[str, DataFrame | None]:
-        """Build the six feature tables.
+        """Build the six feature tables, with one scan of each large input.
 
-        Independent branches (flight profiles, locations, station sums, carrier
-        names) are submitted as concurrent Spark jobs so the scans of the two
-        large tables overlap; the station match and airport weather follow
-        once their inputs are committed.  A table that cannot be built, for
-        example because an input is missing, is ``None``; the others are built.
+        Independent branches (flight tables, station sums, carrier names) are submitted
+        as concurrent Spark jobs so the scans of the two large tables overlap; the
+        station match and airport weather follow once their inputs are committed.  A
+        table that cannot be built, for example because an input is missing, is
+        ``None``; the others are built.
         """
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            profiles = pool.submit(or_none, "flight profiles", self.build_profiles)
-            locations = pool.submit(or_none, "airport_locations", lambda: self.build("airport_locations"))
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            flights = pool.submit(or_none, "flight tables", self.build_flight_tables)
             names = pool.submit(or_none, "carrier_names", lambda: self.build("carrier_names"))
             sums = pool.submit(or_none, "station_year_sums", lambda: self.build("station_year_sums"))
-        built = {"airport_locations": locations.result(), "carrier_names": names.result(),
-                 **(profiles.result() or {})}
-        if built["airport_locations"] is not None and sums.result() is not None:
+        built = {"carrier_names": names.result(), **(flights.result() or {})}
+        if built.get("airport_locations") is not None and sums.result() is not None:
             built["airport_weather_stats"] = or_none("airport_weather_stats", self._build_weather)
         return {n: built.get(n) for n in FEATURE_TABLES}
 

@@ -153,7 +153,7 @@ def station_year_sums(readings_all: DataFrame, reporting_element: str = REPORTIN
     small table, so the large readings table is read once per build.
     """
     ok = is_quality()
-    return (readings_all
+    return (readings_all.where(F.col("element").isin(*CLIMATE_ELEMENTS, reporting_element))
             .groupBy("station_id", F.year("obs_date").cast("long").alias("flight_year"))
             .agg(F.count_if(ok).alias("quality_n"),
                  F.count_if(F.col("element") == reporting_element).alias("reporting_n"),

@@ -174,7 +174,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     def run(parts):
         return [
             fl.airport_origin_stats(flights.repartition(parts)),
-            fl.profile_sums(flights.repartition(parts)),
+            fl.flight_sums(flights.repartition(parts)),
             fs.point_in_time_join(spine.repartition(parts), log.repartition(parts), fs.ORIGIN_LOG_VIEW),
             fs.materialize(log.repartition(parts), fs.ORIGIN_LOG_VIEW, "1988-01-01 00:00:00",
                            "2009-01-01 00:00:00"),

@@ -59,5 +59,15 @@ def test_hot_keys_are_spread_over_time_buckets_and_combined_map_side(spark):
     assert ", _b#" in exchange
     latency = plan_text(fleet_jobs.latency_summary(spark, d))
     assert latency.count("partial_") >= 2
-    profiles = plan_text(fl.profile_sums(Warehouse(spark, d).input("flight_records")))
-    assert "Expand" in profiles and "partial_sum" in profiles
+    sums = plan_text(fl.flight_sums(Warehouse(spark, d).input("flight_records")))
+    assert "partial_sum" in sums
+
+
+def test_a_build_scans_each_large_table_once(spark, scratch, monkeypatch):
+    wh, reads = Warehouse(spark, data_dir("sf0.001"), root=scratch), []
+    read = wh.inputs.read
+    monkeypatch.setattr(wh.inputs, "read", lambda name: reads.append(name) or read(name))
+    assert all(table is not None for table in wh.build_all().values())
+    assert reads.count("flight_records") == reads.count("weather_readings") == 1
+    derived = plan_text(fl.profiles_from_sums(wh.table("flight_sums"))["carrier_stats"])
+    assert "unique_carrier" in derived and "flight_records" not in derived
