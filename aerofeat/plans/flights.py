@@ -163,20 +163,22 @@ def origin_codes(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("origin").isNotNull()).select("origin").distinct()
 
 
-def airport_locations(directory: DataFrame, flights: DataFrame) -> DataFrame:
-    """Directory airports that appear as a flight origin, with coordinates.
+def directory_locations(directory: DataFrame) -> DataFrame:
+    """Every directory airport with a three-character code other than the no-code marker.
 
-    Only three-character codes other than the no-code marker qualify.  Nothing
-    is deduplicated: a code listed twice in the directory gives two rows.
+    Nothing is deduplicated: a code listed twice in the directory gives two rows.
     """
-    codes = origin_codes(flights).withColumnRenamed("origin", "iata")
-    return (directory
-            .where((F.length("iata") == 3) & (F.col("iata") != NO_CODE))
-            .join(codes, "iata", "left_semi")
+    return (directory.where((F.length("iata") == 3) & (F.col("iata") != NO_CODE))
             .select(F.col("iata").alias("airport_id"), F.col("latitude").alias("lat"),
                     F.col("longitude").alias("lon"), "name", "city"))
 
 
+def airport_locations(directory: DataFrame, flights: DataFrame) -> DataFrame:
+    """Directory airports that appear as a flight origin, with coordinates."""
+    codes = origin_codes(flights).withColumnRenamed("origin", "airport_id")
+    return directory_locations(directory).join(codes, "airport_id", "left_semi")
+
+
 def carrier_names(carriers: DataFrame) -> DataFrame:
     """The carrier directory as the code-to-name table."""
     return carriers.select("carrier_id", "carrier_name")

@@ -10,6 +10,7 @@ halfway is taken up again without counting a flight twice.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,41 +73,48 @@ class RefreshedTables:
             if before:
                 sums = fl.merged_flight_sums(before.read("flight_sums").unionByName(sums))
             sums = store.replace(sums, "flight_sums")
-        loaded = _flights(sums) - (_flights(before.read("flight_sums")) if before else 0)
-        with ThreadPoolExecutor(max_workers=len(KEYS)) as pool:
-            tables = {name: pool.submit(store.replace, df, name) for name, df in fl.profiles_from_sums(sums).items()}
-            tables["airport_locations"] = pool.submit(
-                store.replace, fl.airport_locations(self.wh.input("airport_directory"), sums), "airport_locations")
-            tables["airport_weather_stats"] = pool.submit(
-                store.replace, self._weather(tables["airport_locations"].result()), "airport_weather_stats")
-            rows = {name: pool.submit(_changes, tables[name].result(), before.read(name) if before else None, keys)
-                    for name, keys in KEYS.items()}
-        report = [(load, name, loaded, *rows[name].result()) for name in KEYS]
+        derived = fl.profiles_from_sums(sums) | {
+            "airport_locations": fl.airport_locations(self.wh.input("airport_directory"), sums),
+            "airport_weather_stats": self._weather_of_all_airports().join(
+                fl.origin_codes(sums).withColumnRenamed("origin", "airport_id"), "airport_id", "left_semi")}
+        with ThreadPoolExecutor(max_workers=1 + len(derived)) as pool:
+            loaded = pool.submit(self.spark.read.parquet(path).count)
+            written = dict(zip(derived, pool.map(lambda name: store.replace(derived[name], name), derived)))
+        changes = _changes(written, {name: before.read(name) for name in KEYS} if before else {})
+        report = [(load, name, loaded.result(), *changes.get(name, (0, 0, 0))) for name in KEYS]
         return store.replace(self.spark.createDataFrame(report, REPORT), "report")
 
-    def _weather(self, locations: DataFrame) -> DataFrame:
-        matches = wx.nearest_station_match(locations, self.wh.table("reporting_stations"))
-        return wx.airport_weather_stats(wx.climate_from_sums(self.wh.table("station_year_sums")), matches)
+    def _weather_of_all_airports(self) -> DataFrame:
+        """Yearly climate of every airport that may ever appear; flights do not change it."""
+        store = self._store("fixed")
+        known = store.read_or_none("weather")
+        if known is None:
+            airports = fl.directory_locations(self.wh.input("airport_directory"))
+            matches = wx.nearest_station_match(airports, self.wh.table("reporting_stations"))
+            known = store.replace(wx.airport_weather_stats(wx.climate_from_sums(self.wh.table("station_year_sums")), matches), "weather")
+        return known
 
     def take_in_new(self, loads_dir: str) -> DataFrame:
         """Take in every sub-folder of ``loads_dir`` that is new, by name; returns the reports of all loads."""
-        self.wh.table("reporting_stations")  # built once, before loads use it side by side
         for load in files.list_dirs(self.spark, loads_dir):
             self.take_in(load, join_path(loads_dir, load))
         paths = [self._store(folder).current_path("report") for folder in self.finished()]
         return self.spark.read.schema(REPORT).parquet(*paths) if paths else self.spark.createDataFrame([], REPORT)
 
 
-def _flights(sums: DataFrame) -> int:
-    return sums.agg(F.sum("n")).first()[0] or 0
-
-
-def _changes(after: DataFrame, before: DataFrame | None, keys: list[str]) -> tuple[int, int, int]:
-    """Rows with a new key, rows with a known key but other values, and all rows."""
-    rows = after.count()
-    if before is None:
-        return rows, 0, rows
-    known = before.select(*keys, F.lit(True).alias("_known")).distinct()
-    other = after.exceptAll(before).join(known, keys, "left")
-    counts = other.agg(F.count_if(F.col("_known").isNull()), F.count("_known")).first()
-    return counts[0], counts[1], rows
+def _changes(after: dict[str, DataFrame], before: dict[str, DataFrame]) -> dict[str, tuple[int, int, int]]:
+    """Per table: rows with a new key, rows with a known key but other values, and all rows."""
+    def rows(tables: dict[str, DataFrame], side: str) -> list[DataFrame]:
+        return [df.select(F.lit(name).alias("name"), F.to_json(F.struct(*KEYS[name])).alias("key"),
+                          F.to_json(F.struct(*df.columns)).alias("row"), F.lit(side == "after").alias("now"))
+                for name, df in tables.items()]
+
+    every = reduce(DataFrame.union, [*rows(after, "after"), *rows(before, "before")])
+    alike = every.groupBy("name", "key", "row").agg(F.count_if("now").alias("now"), F.count_if(~F.col("now")).alias("then"))
+    other = F.greatest(F.col("now") - F.col("then"), F.lit(0))
+    of_key = alike.groupBy("name", "key").agg(
+        (F.sum("then") > 0).alias("known"), F.sum(other).alias("other"), F.sum("now").alias("rows"))
+    counts = of_key.groupBy("name").agg(
+        F.sum(F.when(~F.col("known"), F.col("other")).otherwise(0)), F.sum(F.when(F.col("known"), F.col("other")).otherwise(0)),
+        F.sum("rows"))
+    return {name: tuple(of_table) for name, *of_table in counts.collect()}
