@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aerofeat.session import join_path
+from aerofeat.session import join_path, work_dir
 from aerofeat.sources import files
 from aerofeat.sources.schemas import RAW_TABLES
 
@@ -149,3 +149,14 @@ class TableStore:
         skips schema discovery.
         """
         return self.spark.read.schema(df.schema).parquet(self.write(df, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    For a step whose result is needed more than once: later jobs read it instead of running
+    it again, also after the loss of an executor.
+    """
+    path = join_path(work_dir(df.sparkSession), "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from aerofeat.operators import quantiles
 from aerofeat.operators.asof import asof_join, asof_join_unique
 from aerofeat.operators.latest import latest_per_key
 from aerofeat.operators.quantiles import RankTarget, median_targets, order_statistics
@@ -137,6 +140,22 @@ def test_nearest_within_matches_all_pairs(spark):
     assert within == pairs.where(F.col("d") <= 25.0).count()
 
 
+@pytest.mark.parametrize("guess", [0.0, 1.0])
+def test_order_statistics_are_exact_whatever_the_first_guess(spark, monkeypatch, guess):
+    monkeypatch.setattr(quantiles, "_clip", lambda _: guess)
+    draw = random.Random(9)
+    groups = {"wide": [10 ** draw.uniform(-9, 9) for _ in range(3000)], "ties": [draw.choice([1.0, 2.0, 2.5]) for _ in range(500)],
+              "one": [7.0], "signs": [-math.inf, -5.0, -5.0, 0.0, math.inf]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values] + [("one", None), (None, 1.0)], "g string, v double")
+    high = RankTarget("high", lambda n: F.floor(F.lit(0.95) * (n - 1)).cast("long"), 0.95)
+    got = {r.g: r for r in order_statistics(df, ["g"], "v", [*median_targets(), high]).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert tuple(got[g]) == (g, n, values[(n - 1) // 2], values[n // 2], values[int(0.95 * (n - 1))])
+
+
 def test_order_statistics_exact_on_small_and_banded_groups(spark):
     rng = np.random.default_rng(5)
     rows = []
