@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -23,48 +24,72 @@ _REPLACES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 _SHIELDS = frozenset("ul ol menu dl table select body".split())
 _ENDS_P = BLOCK_TAGS - {"body", "html", "button", "label", "option", "select", "td", "th", "tr", "caption", "li", "dd", "dt"} | {"li", "dd", "dt"}
 
+#: Comment, declaration or tag at a place that opens one.  A quote that never ends is an ordinary sign.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*)|[^>]*)>""", re.DOTALL)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/><]*+)((?>(?:[^>"']|"[^"]*"|'[^']*')*)|[^>]*)>""", re.DOTALL)
+#: The same behind the last ">" of a page, where no tag can end.
+_UNENDED = re.compile(r"<!--.*|<[!?].*", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
 
 @dataclass(slots=True)
 class Block:
-    """One leaf block: text with single spaces, tags around it, their class and id words."""
+    """One leaf block: text with single spaces, block tags around it, their class and id words."""
 
     text: str
-    tags: tuple[str, ...]
+    tag: str  # the innermost one
+    tags: frozenset[str]
     names: frozenset[str]
     link_chars: int
 
 
+def _next_markup(html: str, at: int, last: int) -> re.Match | None:
+    """The first comment, declaration or tag from ``at`` on; ``last`` is where the last ">" stands."""
+    while (at := html.find("<", at)) >= 0:
+        if found := (_MARKUP if at < last else _UNENDED).match(html, at):
+            return found
+        at += 1
+    return None
+
+
 def leaf_blocks(html: str) -> list[Block]:
-    """Blocks with text, in page order.  Unclosed and misplaced tags are put up with."""
+    """Blocks with text, in page order.  Unclosed and misplaced tags are put up with.
+
+    The time is in proportion to the length, however many elements stay open.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, frozenset[str]]] = []
+    around: list[str] = []  # the open block tags
+    open_tags, open_names = Counter(), Counter()
     parts: list[str] = []
     links = hidden = link_chars = 0
-    at, end = 0, len(html)
+    at, end, last = 0, len(html), html.rfind(">")
 
     def flush() -> None:
         nonlocal link_chars
         text = " ".join("".join(parts).split())
         if text:
-            names = frozenset().union(*[own for _, own in stack if own])
-            blocks.append(Block(text, tuple(tag for tag, _ in stack if tag in BLOCK_TAGS), names, link_chars))
+            blocks.append(Block(text, around[-1] if around else "", BLOCK_TAGS & open_tags.keys(), frozenset(open_names), link_chars))
         parts.clear()
         link_chars = 0
 
     def close(depth: int) -> None:
         nonlocal links, hidden
-        for tag, _ in stack[depth:]:
+        for tag, names in stack[depth:]:
             links -= tag == "a"
             hidden -= tag in HIDDEN_TAGS
+            if tag in BLOCK_TAGS:
+                around.pop()
+            for counter, gone in ((open_tags, (tag,)), (open_names, names)):
+                for name in gone:
+                    counter[name] -= 1
+                    if not counter[name]:
+                        del counter[name]
         del stack[depth:]
 
     while at < end:
-        found = _MARKUP.search(html, at)
+        found = _next_markup(html, at, last)
         text = html[at:found.start() if found else end]
         if stack and stack[-1][0] == "head" and text.strip():
             close(len(stack) - 1)
@@ -74,7 +99,7 @@ def leaf_blocks(html: str) -> list[Block]:
         if not found:
             break
         at = found.end()
-        if not found[2]:
+        if found.re is _UNENDED or not found[2]:
             continue
         tag = found[2].lower()
         if tag in BLOCK_TAGS:
@@ -82,7 +107,7 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag in ("br", "img", "input"):
             parts.append(" ")
         if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
+            for depth in range(len(stack) - 1, -1, -1) if tag in open_tags else ():
                 if stack[depth][0] == tag:
                     close(depth)
                     break
@@ -98,7 +123,7 @@ def leaf_blocks(html: str) -> list[Block]:
             close(next((i for i, (open_tag, _) in enumerate(stack) if open_tag == "head"), len(stack)))
         ends = ("p",) if tag in _ENDS_P else ()
         ends += _REPLACES.get(tag, ())
-        for depth in range(len(stack) - 1, -1, -1) if ends else ():
+        for depth in range(len(stack) - 1, -1, -1) if any(tag in open_tags for tag in ends) else ():
             if stack[depth][0] in ends:
                 close(depth)
                 break
@@ -106,6 +131,10 @@ def leaf_blocks(html: str) -> list[Block]:
                 break
         names = frozenset(w for m in _NAMES.findall(found[3]) for w in _WORDS.findall("".join(m).lower())) if found[3] else frozenset()
         stack.append((tag, names))
+        open_tags[tag] += 1
+        open_names.update(names)
+        if tag in BLOCK_TAGS:
+            around.append(tag)
         links += tag == "a"
         hidden += tag in HIDDEN_TAGS
     flush()

@@ -24,11 +24,11 @@ TRAINING_PAGES, PASSES = 1_500, 4
 
 def block_features(block: Block) -> list[str]:
     """Names of what holds for a block."""
-    text, inner = block.text, block.tags[-1] if block.tags else ""
+    text, inner = block.text, block.tag
     size = min(len(text).bit_length(), 9)
     stop = text[-1] in ".!?…:\"'”)"
     dense = round(3 * min(1.0, block.link_chars / len(text)))
-    return [*(f"in {tag}" for tag in set(block.tags)), *(f"named {name}" for name in block.names), f"tag {inner}",
+    return [*(f"in {tag}" for tag in block.tags), *(f"named {name}" for name in block.names), f"tag {inner}",
             f"size {size}", f"stop {stop}", f"links {dense}", f"{inner} {size} {stop}",
             *(["sign"] if "©" in text else []), "any"]
 

@@ -28,7 +28,7 @@ RULES: tuple[tuple[str, str, int, int], ...] = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1),
-    ("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
     ("bearer", r"\b(?:gh[opsu]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+)", 0, 20),
 )
 #: The kinds that are counted one by one; the others only add spans.
