@@ -26,8 +26,9 @@ TRAINING_STRIDE = 24
 SAMPLE = 500
 THRESHOLD = 0.7
 #: Bytes of known words that a scorer keeps between slices of texts.
-_MAX_BYTES = 100_000_000
-_BATCH = 4_096
+_MAX_BYTES = 180_000_000
+_ROOM = 500_000
+_BATCH = 2_048
 _STEPS = 50
 _LEAST_DOCUMENTS = 4
 
@@ -46,7 +47,7 @@ class WindowScorer:
 
     def _forget(self) -> None:
         self._rows = Numbering(bytes_of_a_word=150 + 24 * self.network.hidden)
-        self._gates = np.zeros((0, 6 * self.network.hidden), np.float32)
+        self._gates = np.empty((_ROOM, 6 * self.network.hidden), np.float32)  # takes memory as it fills
 
     def windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Score of each window, and the document it belongs to."""
@@ -54,7 +55,10 @@ class WindowScorer:
             self._forget()
         rows = [self._rows.numbers(text.split()) for text in texts]
         if new := self._rows.take_new():
-            self._gates = np.vstack([self._gates, self.network.projected(word_features(new))])
+            known, total = len(self._rows) - len(new), len(self._rows)
+            if total > len(self._gates):
+                self._gates = np.concatenate([self._gates[:known], np.empty((total, self._gates.shape[1]), np.float32)])
+            self._gates[known:total] = self.network.projected(word_features(new))
         lengths = np.array([len(own) for own in rows])
         place = np.concatenate([*rows, np.zeros(WINDOW, np.int64)])
         firsts = np.cumsum(lengths) - lengths
