@@ -22,6 +22,7 @@ from aerofeat.plans.refresh import RefreshedTables
 from aerofeat.plans.warehouse import FEATURE_TABLES, Warehouse, or_none
 from aerofeat.session import join_path, work_dir
 from aerofeat.sources import files
+from aerofeat.sources.newest import point_to
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
@@ -163,7 +164,8 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None],
     Every export writes a fresh run folder ``<out_dir>/export-<sequence>``
     holding one folder per table, so an export never overwrites one that is
     being read.  Its report is written last, as table ``export_report``, which marks the
-    run as complete; ``latest_export`` finds the newest complete run.  A table that is missing
+    run as complete; ``latest_export`` finds the newest complete run, and
+    ``sources.newest.read_newest(spark, out_dir, name)`` the newest version of one table.  A table that is missing
     or fails to write is reported with ``exported`` false and a null count; the
     others are still written.  Every write is a distributed Parquet write, so
     no table passes through a single machine.
@@ -180,6 +182,9 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None],
         rows.append((name, count, count is not None))
     report = spark.createDataFrame(rows, EXPORT_SCHEMA)
     report.write.parquet(join_path(run, "export_report"))
+    for name, _, exported_now in rows:
+        if exported_now:
+            point_to(spark, out_dir, name, join_path(run, name))
     return report
 
 

@@ -17,6 +17,7 @@ from aerofeat.plans import known_features
 from aerofeat.plans import store as fs
 from aerofeat.plans.catch_up import catch_up, last_end
 from aerofeat.plans.warehouse import Warehouse
+from aerofeat.session import join_path
 from aerofeat.sources import serving
 from aerofeat.sources.tables import TableStore
 
@@ -67,10 +68,11 @@ def materialize_incremental(spark: SparkSession, data_dir: str, end: str = MATER
     """Merge the rows stamped after the last run's end, up to ``end``, into the snapshot.
 
     Before the first run the snapshot is filled up to ``first_end``.  A run that gets the
-    last end again changes nothing, and an earlier end is an error.
+    last end again changes nothing, and an earlier end is an error.  The snapshot belongs to
+    the folder ``data_dir``, so new rows there are added to what was loaded before.
     """
     wh = Warehouse(spark, data_dir)
-    store = TableStore(spark, wh.subdir("incremental"))
+    store = TableStore(spark, join_path(wh.names, "incremental"))
     view, log = fs.ORIGIN_LOG_VIEW, wh.input("origin_feature_log")
     if last_end(store, view) is None:
         catch_up(store, log, view, min(first_end, end), MATERIALIZE_START)
@@ -98,6 +100,15 @@ def catch_up_feature_service(spark: SparkSession, data_dir: str, ends: Sequence[
     return spark.createDataFrame(rows, CATCH_UP_SCHEMA)
 
 
+def bring_service_up_to_date(spark: SparkSession, data_dir: str, end: str = MATERIALIZE_END) -> DataFrame:
+    """One run of ``catch_up_feature_service`` up to ``end``, going on where the last run stopped.
+
+    The snapshots belong to the folder ``data_dir``.  With ``spark.aerofeat.home`` set, a later
+    application finds them.
+    """
+    return catch_up_feature_service(spark, data_dir, [end], join_path(Warehouse(spark, data_dir).names, "catch_up"))
+
+
 def materialize_backfill_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a snapshot one year of rows at a time, resuming after the last completed year.
 

@@ -15,6 +15,7 @@ replacing the earlier one as a whole.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,7 @@ from aerofeat.plans import flights as fl
 from aerofeat.plans import weather as wx
 from aerofeat.session import join_path, work_dir
 from aerofeat.sources import files
+from aerofeat.sources.newest import point_to
 from aerofeat.sources.public_files import PublicFiles
 from aerofeat.sources.tables import TableInputs, TableStore
 
@@ -45,6 +47,15 @@ def or_none(what: str, make: Callable[[], Any]) -> Any:
         return None
 
 
+def names_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of fixed names for the tables derived from ``data_dir``, whatever its state.
+
+    ``sources.newest.read_newest`` reads a table by its name there, also after the inputs
+    have changed and a new build has begun elsewhere.
+    """
+    return join_path(work_dir(spark), "newest", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+
+
 class Warehouse:
     """``inputs`` says how the raw tables are stored; by default each is a table of ``data_dir``."""
 
@@ -52,6 +63,7 @@ class Warehouse:
                  inputs: TableInputs | PublicFiles | None = None):
         self.spark = spark
         self.inputs = inputs or TableInputs(spark, data_dir)
+        self.names = names_folder(spark, data_dir)
         if root is None:
             root = join_path(work_dir(spark), "warehouse", files.fingerprint(spark, *self.inputs.paths()))
         self.root = root
@@ -95,7 +107,13 @@ class Warehouse:
 
     def build(self, name: str) -> DataFrame:
         """Compute ``name`` and commit it as its new version; returns the committed table."""
-        return self.store.replace(self.compute(name), name)
+        return self.replace(self.compute(name), name)
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Commit ``df`` as the table ``name``, and let its fixed name lead there."""
+        path = self.store.write(df, name)
+        point_to(self.spark, self.names, name, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def table(self, name: str) -> DataFrame:
         """The current version of ``name``, built first when there is none."""
@@ -108,8 +126,8 @@ class Warehouse:
     def build_flight_tables(self) -> dict[str, DataFrame | None]:
         """The flight profiles and the airport locations, from one scan of the flights."""
         sums = self.build("flight_sums")
-        tables = {name: self.store.replace(df, name) for name, df in fl.profiles_from_sums(sums).items()}
-        tables["airport_locations"] = or_none("airport_locations", lambda: self.store.replace(
+        tables = {name: self.replace(df, name) for name, df in fl.profiles_from_sums(sums).items()}
+        tables["airport_locations"] = or_none("airport_locations", lambda: self.replace(
             fl.airport_locations(self.input("airport_directory"), sums), "airport_locations"))
         return tables
 

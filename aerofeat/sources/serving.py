@@ -3,9 +3,9 @@
 The target is chosen only by configuration, never by the calling code:
 
 - ``parquet`` (default): a versioned Parquet table folder under a root path.
-- ``catalog``: a new Parquet version under a root path, registered in the
-  session catalog as an external table whose location is switched to the new
-  version; dropping or replacing the registration never deletes data.
+- ``catalog``: a new Parquet version under a root path, published in the session
+  catalog as a view of that version.  Replacing the view changes columns and data
+  in one step, so readers never see a gap, and it never deletes data.
 - ``jdbc``: a table in an external database, replaced as a whole.
 
 Session settings (all optional) pick and shape the target:
@@ -59,11 +59,7 @@ def publish(snapshot: DataFrame, view_name: str, target: ServingTarget) -> DataF
     if target.kind == "catalog":
         path = TableStore(spark, target.root).write(snapshot, name)
         qualified = f"`{target.database}`.`{name}`" if target.database else f"`{name}`"
-        if spark.catalog.tableExists(name, target.database):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`")
         return spark.table(qualified)
     if target.kind == "jdbc":
         if not target.jdbc_url:

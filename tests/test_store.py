@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from aerofeat.plans import build_jobs, store_jobs
 from aerofeat.plans import store as fs
-from aerofeat.plans import store_jobs
-from aerofeat.plans.warehouse import Warehouse
+from aerofeat.plans.warehouse import Warehouse, names_folder
 from aerofeat.sources import serving
+from aerofeat.sources.newest import read_newest
 from aerofeat.sources.schemas import ORIGIN_FEATURE_LOG
 from aerofeat.sources.tables import SchemaMismatch, TableStore
 from tests.conftest import data_dir
@@ -134,8 +135,6 @@ def test_publish_targets_round_trip(spark, scratch):
 
 
 def test_export_writes_plain_table_folders_and_reports_failures(spark, scratch):
-    from aerofeat.plans import build_jobs
-
     d = data_dir("sf0.001")
     wh = Warehouse(spark, d)
     tables = {"airport_locations": wh.table("airport_locations"), "missing": None}
@@ -197,3 +196,41 @@ def test_a_new_file_deep_in_an_input_folder_starts_a_fresh_build(spark, scratch)
     before = files.fingerprint(spark, scratch + "/input")
     spark.range(5).write.mode("append").parquet(scratch + "/input/a/b")
     assert files.fingerprint(spark, scratch + "/input") != before
+
+
+def test_a_republished_catalog_table_shows_new_columns(spark, scratch):
+    target = serving.ServingTarget("catalog", root=scratch, prefix="grown")
+    first = serving.publish(spark.createDataFrame([("A", 1)], "k string, v long"), "origin", target)
+    second = serving.publish(spark.createDataFrame([("B", 2, 0.5)], "k string, v long, share double"), "origin", target)
+    assert [tuple(r) for r in spark.table("grown_origin").collect()] == [("B", 2, 0.5)]
+    assert [tuple(r) for r in second.collect()] == [("B", 2, 0.5)]
+    assert first.columns == ["k", "v"]
+
+
+def test_fixed_names_lead_to_the_newest_export(spark, scratch):
+    for value in (1, 2):
+        build_jobs.export_tables(spark, {"t": spark.createDataFrame([(value,)], "v long"), "gone": None}, scratch)
+        assert [r.v for r in read_newest(spark, scratch, "t").collect()] == [value]
+    with pytest.raises(FileNotFoundError):
+        read_newest(spark, scratch, "gone")
+
+
+def test_fixed_names_survive_a_change_of_the_inputs(spark, scratch):
+    """A new input starts a new build elsewhere; the name leads there."""
+    carriers = spark.createDataFrame([("AA", "American")], "carrier_id string, carrier_name string")
+    carriers.write.parquet(scratch + "/carrier_directory")
+    Warehouse(spark, scratch).build("carrier_names")
+    old = Warehouse(spark, scratch)
+    carriers.union(spark.createDataFrame([("DL", "Delta")], carriers.schema)).write.mode("append").parquet(scratch + "/carrier_directory")
+    new = Warehouse(spark, scratch)
+    assert new.root != old.root
+    new.build("carrier_names")
+    assert read_newest(spark, names_folder(spark, scratch), "carrier_names").count() == 3
+
+
+def test_catching_up_goes_on_in_the_same_folder(spark):
+    d = data_dir("sf0.001")
+    first = store_jobs.bring_service_up_to_date(spark, d, "1995-01-01 00:00:00").collect()
+    second = store_jobs.bring_service_up_to_date(spark, d).collect()
+    assert all(r.loaded_after is None for r in first)
+    assert {r.loaded_after for r in second} == {r.loaded_until for r in first}
