@@ -1,6 +1,6 @@
 """Run one job over a folder of input tables from the command line.
 
-    python -m aerofeat <job> <data_dir> [--show N] [--output PATH] [--cores N]
+    python -m aerofeat <job> <data_dir> [--year Y | --airport CODE] [--show N] [--output PATH] [--cores N]
 
 ``--output`` writes the result as Parquet to a new folder (it must not exist);
 otherwise the first rows are shown.  ``python -m aerofeat --list`` lists the jobs.
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
+    parser.add_argument("--year", type=int, help="only this year, for jobs that can be run for one")
+    parser.add_argument("--airport", help="only this airport, for jobs that can be run for one")
     parser.add_argument("--cores", type=int, default=8)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -49,12 +51,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
+    chosen = {name: value for name in ("year", "airport") if (value := getattr(args, name)) is not None}
+    if unknown := chosen.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} cannot be run for one {' or '.join(sorted(unknown))}")
     active = SparkSession.getActiveSession()
     if active is None:
         from aerofeat.session import local_session
 
         active = local_session(cores=args.cores)
-    result = available[args.job](active, args.data_dir)
+    result = available[args.job](active, args.data_dir, **chosen)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerofeat.plans import fleet as fv
 from aerofeat.plans import scoring as sc
+from aerofeat.plans.dashboard import Dashboard
 from aerofeat.plans.warehouse import Warehouse
 from aerofeat.sources.public_files import PublicFiles
 
@@ -27,6 +28,15 @@ def map_from_public_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _map(Warehouse(spark, data_dir, inputs=PublicFiles(spark, data_dir)))
 
 
+def dashboard_documents(spark: SparkSession, data_dir: str, year: int | None = None,
+                        airport: str | None = None) -> DataFrame:
+    """Write every response of the dashboard as a document, or only those of one year or airport."""
+    board = Dashboard(Warehouse(spark, data_dir))
+    if year is not None:
+        return board.rebuild_year(year)
+    return board.rebuild_airport(airport) if airport is not None else board.build()
+
+
 def airport_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year delay and weather trend of each airport."""
     wh = Warehouse(spark, data_dir)
