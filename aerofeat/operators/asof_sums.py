@@ -2,9 +2,9 @@
 
 An as-of join takes the last earlier row of a key; this one adds up all of them.  Time is
 cut into buckets.  A moment's total is that of all earlier buckets, from one small row for
-each key and bucket, plus a running sum inside its own bucket.  Events are added up before
-they are shuffled, and those of a bucket in which nothing is asked are never shuffled one by
-one.  A busy key is spread over its buckets, and repeated moments are answered once.
+each key and bucket, plus a running sum inside its own bucket.  Events are added up to the
+totals before they are shuffled; one by one go only those of a bucket in which something is
+asked.  A busy key is spread over its buckets, and repeated moments are answered once.
 """
 
 from __future__ import annotations
@@ -51,8 +51,9 @@ def asof_sums(spine: DataFrame, events: DataFrame, keys: Sequence[str], amounts:
                .select(*group, "_b", "_kind", *[F.sum(name).over(by_bucket).alias(f"_before_{name}") for name in names])
                .where("_kind = 0").drop("_kind"))
 
-    # The moment's own bucket: events of its very time come first.
-    near = happened.join(asked, [*group, "_b"], "left_semi").groupBy(*group, "_b", "_t").agg(*added(names))
+    # The moment's own bucket: events of its very time come first.  Hardly any share a time, so
+    # adding them up by time first would hold most rows of a task in memory and save nothing.
+    near = happened.join(asked, [*group, "_b"], "left_semi")
     in_bucket = Window.partitionBy(*group, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = (near.withColumn("_kind", F.lit(0))
                .unionByName(moments.select("*", *nothing, F.lit(1).alias("_kind")))

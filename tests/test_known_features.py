@@ -70,3 +70,12 @@ def test_a_busy_airport_is_spread_over_its_time_buckets(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "NestedLoop" not in text
     assert re.search(r"hashpartitioning\(_k0#\d+, _k1#\d+L, _b#\d+L", text)
+
+
+def test_events_are_not_grouped_by_their_exact_time(spark):
+    """Nearly every event has a time of its own, so such groups would hold a task's whole input."""
+    wh = Warehouse(spark, data_dir("sf0.01"))
+    plan = features_as_known(wh.input("training_spine"), wh.input("flight_records"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in text
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*\b_t#\d+[^\]]*\], functions=\[partial_sum", text)
