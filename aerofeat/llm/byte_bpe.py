@@ -31,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _NONE = np.iinfo(np.int64).max
 #: Bytes up to which a piece shares an array with others, and cells of such an array.
 _SHORT = 256
-_CELLS = 1 << 20
+_CELLS = 1 << 17
 
 
 class ByteBpe:
@@ -199,7 +199,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, id_col: str = "doc_i
         words = kept_cache(bpe.encode_cuttings)
         for batch in batches:
             keys, done = batch.column(0), 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 ids = list(words.encode(texts))
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.concatenate(ids).astype(np.int32)
@@ -227,7 +227,7 @@ def encoding_digests(documents: DataFrame, ranks_path: str, id_col: str = "doc_i
         names = {i: str(i) for i in bpe.tokens}
         for batch in batches:
             counts, of_ids, of_text = [], [], []
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 for ids in words.encode(texts):
                     counts.append(len(ids))
                     of_ids.append(hashlib.sha256(" ".join([names[i] for i in ids.tolist()]).encode()).hexdigest())

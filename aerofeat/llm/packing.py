@@ -50,7 +50,7 @@ def _encoded(documents: DataFrame, id_col: str, text_col: str, tokenizer_path: s
         width, cache = token_type(vocabulary, end_id), kept_cache(encode_many)
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(batch.column(1)):
                 owner, start, total, kind, pieces = [], [], [], [], []
                 for i, ids in enumerate(cache.encode(texts), done):
                     ids = np.append(ids, end_id).astype(width)

@@ -94,7 +94,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
                 files[2].write(batch.column(0).fill_null(int(NULL_ID)).to_numpy(zero_copy_only=False)
                                .astype("<i8").tobytes())
                 n_docs += batch.num_rows
-                for texts in slices(batch.column(1).to_pylist()):
+                for texts in slices(batch.column(1)):
                     for ids in cache.encode(texts):
                         files[0].write(np.append(ids, end_id).astype(width).tobytes())
                         n_tokens += len(ids) + 1

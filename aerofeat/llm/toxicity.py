@@ -202,7 +202,7 @@ def score_toxicity(documents: DataFrame, network: AttentiveGru, text_col: str =
         own.w = weights
         scorer = WindowScorer(own)
         for batch in batches:
-            texts = slices(batch.column(batch.schema.get_field_index(text_col)).to_pylist())
+            texts = slices(batch.column(batch.schema.get_field_index(text_col)))
             scores = np.concatenate([np.empty(0), *(scorer.documents(part) for part in texts)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array(scores >= threshold)],

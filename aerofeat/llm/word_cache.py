@@ -9,26 +9,27 @@ The ids equal those of encoding the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 #: Signs that never merge with a letter before them.
 _SIGNS = ".,;:!?"
 #: Bytes of distinct cuttings kept between slices, and characters encoded at a time.
-_MAX_BYTES = 160_000_000
-_SLICE_CHARS = 4_000_000
+_MAX_BYTES = 120_000_000
+_SLICE_CHARS = 2_000_000
 
 EncodeMany = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of bounded total length; null reads as empty."""
+def slices(texts: Iterable[pa.StringScalar]) -> Iterator[list[str]]:
+    """The texts of an Arrow column in order, in lists of bounded total length; null reads as empty."""
     held, size = [], 0
     for text in texts:
-        held.append(text or "")
+        held.append(text.as_py() or "")
         size += len(held[-1])
         if size >= _SLICE_CHARS:
             yield held
@@ -75,14 +76,28 @@ class WordCache:
 
     def __init__(self, encode_many: EncodeMany):
         self._encode_many = encode_many
-        self._forget()
-
-    def _forget(self) -> None:
         self._known = Numbering()
         self._ids = np.empty(0, np.uint32)
         self._lengths = np.empty(0, np.int64)
         self._starts = np.empty(0, np.int64)
         self._loose = np.empty(0, bool)
+        self._uses = np.empty(0, np.int64)
+
+    def _make_room(self) -> None:
+        """Forget words that were used once, and of the others so many that half are gone at least."""
+        often = np.argsort(-self._uses, kind="stable")[:len(self._uses) // 2]
+        kept = np.sort(often[self._uses[often] > 1])
+        words = list(self._known)
+        self._known = Numbering()
+        self._known.numbers([words[i] for i in kept.tolist()])
+        self._known.take_new()
+        self._ids = gather(self._ids, self._starts[kept], self._lengths[kept])
+        self._lengths, self._loose = self._lengths[kept], self._loose[kept]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._uses = self._uses[kept] // 2  # what was common long ago counts less
+
+    def _count_uses(self, used: np.ndarray) -> None:
+        self._uses = np.bincount(used, minlength=len(self._lengths)) + np.pad(self._uses, (0, len(self._lengths) - len(self._uses)))
 
     def _learn_new(self) -> None:
         """Encode the new cuttings.  A word with signs behind it is put together from both."""
@@ -107,6 +122,7 @@ class WordCache:
         self._lengths[first + whole] = both
         self._starts[first + whole] = len(self._ids) + np.cumsum(both) - both
         self._ids = np.concatenate([self._ids, gather(self._ids, starts, lengths)])
+        self._count_uses(of_parts)
 
     def _numbers(self, cuttings: list[str]) -> np.ndarray:
         cuttings[0] = _FIRST + cuttings[0]
@@ -115,7 +131,7 @@ class WordCache:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         if self._known.size + self._ids.nbytes > _MAX_BYTES:
-            self._forget()
+            self._make_room()
         # The space that a cut removes belongs to the next cutting.  Cuttings are known
         # without it; the first of a text, which has none, gets a mark.
         rows = [self._numbers(text.split(" ")) for text in texts]
@@ -125,6 +141,7 @@ class WordCache:
             if self._loose[at].any():
                 rows[i] = self._numbers(_CUT.split(texts[i]))
         self._learn_new()
+        self._count_uses(np.concatenate(rows))
         for at in rows:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from aerofeat.llm import byte_bpe, token_files
+from aerofeat.llm import byte_bpe, token_files, word_cache
 from aerofeat.llm.storage import new_folder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -72,3 +72,19 @@ def test_empty_tables_and_null_ids(spark, documents):
     odd = spark.createDataFrame([(None, "a"), (3, "b"), (3, "b")], "doc_id long, text string")
     folder = token_files.write_token_files(odd, new_folder(spark, "test"), path, end_id=2)
     assert [r.doc_id for r in token_files.read_token_digests(spark, folder).orderBy("start").collect()] == [None, 3, 3]
+
+
+def test_words_that_come_often_survive_when_room_is_made(monkeypatch):
+    encoded = []
+
+    def encode_many(keys):
+        encoded.extend(keys)
+        return np.array([len(key) for key in keys]), np.ones(len(keys), np.int64)
+
+    monkeypatch.setattr(word_cache, "_MAX_BYTES", 5_000)
+    cache = word_cache.WordCache(encode_many)
+    for i in range(50):
+        text = f"a often {i}rare{i} often other{i} often"
+        assert list(cache.encode([text]))[0].tolist() == [2, *map(len, text.split()[1:])]
+    assert len(cache._known) < 60
+    assert encoded.count("often") == 1
