@@ -60,6 +60,18 @@ def test_single_scan_profiles_equal_separate_aggregations(spark):
         assert expected.exceptAll(single[name]).count() == 0
 
 
+def test_flight_sums_do_not_grow_with_combinations_of_codes(spark):
+    codes = ["AAA", "BBB", "CCC", "DDD", None]
+    rows = [(D(year, 1, 1), carrier, origin, dest, delay, 100, 60) for year in (1990, 1991, 1992, 1993) for carrier in codes
+            for origin in codes for dest in codes for delay in (5, None)]
+    sums = fl.flight_sums(flights(spark, rows))
+    # For each of two: 5 origins and 5 carriers with their years, and 25 routes; no year without a delay.
+    assert sums.count() == (5 * 4 + 5 * 4 + 25) + (5 + 5 + 25)
+    twice = fl.merged_flight_sums(sums.union(sums))
+    assert twice.count() == sums.count()
+    assert {r.carrier_flights for r in fl.profiles_from_sums(twice)["carrier_stats"].collect()} == {50}
+
+
 def test_locations_semi_join_keeps_directory_repeats(spark):
     directory = spark.createDataFrame(
         [(1, "One", "C1", "US", "ORD", "KORD", 41.9, -87.9, 600, -6.0, "A", "airport"),
