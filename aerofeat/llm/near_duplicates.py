@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,13 @@ BANDS, ROWS = 56, 6
 _STAR_PART = 2_000
 
 
+def sets_by_parts(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The ids and shingle sets of a batch of ids and texts, a thousand rows at a time to save memory."""
+    for lo in range(0, batch.num_rows, 1000):
+        ids, texts = batch.slice(lo, 1000).columns
+        yield ids, list(shingle_sets(texts.to_pylist(), words))
+
+
 def signatures(documents: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """Per document: size of its shingle set, a 128-bit digest of the set, its buckets.
 
@@ -37,10 +46,7 @@ def signatures(documents: DataFrame, id_col: str, text_col: str, words: int) ->
     def signed(batches):
         signature = BandedSignature(BANDS, ROWS)
         for batch in batches:
-            ids = batch.column(0)
-            sets = list(shingle_sets(batch.column(1).to_pylist(), words))
-            for lo in range(0, len(sets), 1000):
-                part = sets[lo:lo + 1000]
+            for ids, part in sets_by_parts(batch, words):
                 sizes = np.fromiter(map(len, part), np.int64, len(part))
                 keys = np.zeros((len(part), BANDS), np.uint64)
                 if sizes.any():
@@ -49,7 +55,7 @@ def signatures(documents: DataFrame, id_col: str, text_col: str, words: int) ->
                            for f in (scrambled, lambda s: scrambled(~s))]
                 ends = np.cumsum(np.r_[0, np.where(sizes > 0, BANDS, 0)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(lo, len(part)), pa.array(sizes), *map(pa.array, digests),
+                    [ids, pa.array(sizes), *map(pa.array, digests),
                      pa.ListArray.from_arrays(ends, keys[sizes > 0].ravel().view(np.int64))],
                     ["id", "n", "digest1", "digest2", "buckets"])
 
@@ -61,13 +67,10 @@ def _full_sets(documents: DataFrame, id_col: str, text_col: str, words: int, wan
     """The whole shingle sets of the wanted documents: ``id`` and ``shingles``."""
     def shingled(batches):
         for batch in batches:
-            ids = batch.column(0)
-            sets = list(shingle_sets(batch.column(1).to_pylist(), words))
-            for lo in range(0, len(sets), 1000):
-                part = sets[lo:lo + 1000]
+            for ids, part in sets_by_parts(batch, words):
                 ends = np.cumsum([0, *map(len, part)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(lo, len(part)), pa.ListArray.from_arrays(ends, np.concatenate(part).view(np.int64))],
+                    [ids, pa.ListArray.from_arrays(ends, np.concatenate(part).view(np.int64))],
                     ["id", "shingles"])
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
