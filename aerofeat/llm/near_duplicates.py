@@ -2,13 +2,13 @@
 
 1. Every whole text becomes a set of word shingles and a banded one-permutation
    signature.  Documents with equal sets are one class from here on.
-2. In each bucket, every class is a candidate partner of the smallest one only, so a
-   bucket of n classes gives n - 1 candidates, not all pairs.
+2. In each bucket, every class is a candidate partner of one centre only, so a bucket of
+   n classes gives n - 1 candidates, not all pairs.
 3. Candidates are confirmed on their full sets.
 4. A star misses a link when its centre is unlike one of two members that are alike.
    The members of every such star are therefore joined once more, exactly: two sets that
-   are similar enough must share one of their rarest shingles.  Only pairs that are not
-   yet linked through others are formed.
+   are similar enough must differ from the centre in the same way.  Only pairs that are
+   not yet linked through others are formed.
 5. Links make components; each is named after its smallest document.
 """
 
@@ -82,56 +82,85 @@ def _alike(common: Column, n1: Column, n2: Column, percent: int) -> Column:
     return 100 * common >= percent * (n1 + n2 - common)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: whether their full sets are similar enough.
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their full sets ``set_a`` and ``set_b``.
 
     A ``b`` with very many partners is handed out in parts, so no task gets them all.
     """
     parts = saved(pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _STAR_PART).alias("parts")), "star-parts")
-    dealt = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
-    centres = (parts.join(sets.drop("n").withColumnRenamed("id", "b"), "b")
+    dealt = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts"))).drop("parts")
+    centres = (parts.join(sets.withColumnRenamed("id", "b"), "b")
                .select("b", F.col("shingles").alias("set_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    both = (dealt.select("a", "b", "part").join(centres, ["b", "part"]).drop("part")
+    return (dealt.join(centres, ["b", "part"]).drop("part")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``: whether their full sets are similar enough."""
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.select("a", "b", _alike(common, F.size("set_a"), F.size("set_b"), percent).alias("linked"))
+    return _side_by_side(pairs, sets).select(
+        "a", "b", _alike(common, F.size("set_a"), F.size("set_b"), percent).alias("linked"))
 
 
 def _missed_by_stars(tested: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that a failed candidate may have hidden, by their rarest shingles.
+    """Pairs (a, b) that a failed candidate may have hidden, by what sets each from its centre.
+
+    Let D be the shingles that only one of a member and its centre has, d their number and n
+    the member's shingles.  Two members x and y differ in dx + dy - 2 * common shingles, with
+    ``common`` counted in their D.  They are alike if that is at most (nx + ny) * few / most,
+    where few = 100 - percent and most = 100 + percent.  Copies of one template each differ
+    from it in their own way, so they have little in common there and hardly ever meet.
 
-    A set of n shingles and one that is similar enough have at least ``percent`` % of n in
-    common.  So they share one of the n - ceil(n * percent / 100) + 1 rarest of each.  From
-    the first one that they share, each set must also have enough shingles left.
+    One of two members with different roots is outside, that is, unlike the centre.  This gives
+    the least ``common`` that each needs, so they must share one of the rarest shingles of
+    their D.  From the first one that they share, each must also have enough left.
     """
-    def rooted(frame: DataFrame) -> DataFrame:
-        return (frame.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("root", F.coalesce("root", "id")))
-
-    apart = (rooted(tested.where("not linked").withColumnRenamed("a", "id")).withColumnRenamed("id", "a")
-             .withColumnRenamed("root", "root_a").withColumnRenamed("b", "id"))
-    apart = rooted(apart).where("root != root_a").select("a", F.col("id").alias("b"))
-    apart = saved(apart, "failed-candidates")
-    centres = apart.select("b").distinct()
-    members = tested.join(centres, "b").select(F.col("a").alias("id")).union(centres).distinct()
-    outside = apart.select(F.col("a").alias("id")).union(centres).distinct().withColumn("outside", F.lit(True))
-    own = rooted(members).join(outside, "id", "left").join(sets.select("id", "n"), "id")
-    words = sets.join(members, "id").select("id", F.explode("shingles").alias("shingle"))
-    shared = words.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
-    # Shingles that only one set has come first in its order and match nothing.
-    ranked = (words.join(shared, "shingle").groupBy("id")
+    few, most = 100 - percent, 100 + percent
+
+    def rooted(frame: DataFrame, end: str) -> DataFrame:
+        named = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        return frame.join(named, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+
+    stars = saved(rooted(rooted(tested.select("a", "b"), "a"), "b")
+                  .select("a", "b", F.col("root_a").alias("root"), (F.col("root_a") != F.col("root_b")).alias("outside")), "stars-by-root")
+    torn = stars.join(stars.where("outside").select("b").distinct(), "b", "left_semi")
+    apart = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    members = saved(_side_by_side(torn, sets).select(
+        "a", "b", "root", "outside", F.size("set_a").alias("n"), F.size("set_b").alias("n_b"), apart.alias("apart")), "differences")
+    words = members.select("a", "b", "outside", F.explode("apart").alias("shingle"))
+    # A shingle that only one member has, or none outside, brings no pair together.
+    shared = (words.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("owners"), F.max("outside").alias("met"))
+              .where("owners > 1 and met").drop("met"))
+    ranked = (words.join(shared, ["b", "shingle"]).groupBy("a", "b")
               .agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared")))
-    rarest = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) - (F.col("n") - F.size("shared"))
-    heads = (own.join(ranked, "id").withColumn("rarest", rarest.cast("int")).where("rarest > 0")
-             .select("id", "root", "n", "outside", F.size("shared").alias("left"),
-                     F.posexplode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("at", "head"))
-             .select("id", "root", "n", "outside", (F.col("left") - F.col("at")).alias("left"),
-                     F.col("head.shingle").alias("shingle")))
-    heads = saved(heads, "rarest-shingles")
-    left, right = heads.where("outside").alias("l"), heads.alias("r")
-    return (left.join(right, F.expr(f"""l.shingle = r.shingle and l.root != r.root
-                and {100 + percent} * least(l.left, r.left) >= {percent} * (l.n + r.n)"""))
-            .select(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct())
+    own = (members.withColumn("d", F.size("apart")).drop("apart").join(ranked, ["a", "b"])
+           .withColumn("left", F.size("shared"))
+           .withColumn("as_outside", F.expr(f"if(outside, left + 1 - greatest(1, ceil(({most} * d - {few} * (n + n_b)) / 200)), 0)"))
+           .withColumn("as_any", F.expr(f"left + 1 - greatest(1, floor(({most} * d + {few} * (n_b - n)) / {2 * most}) + 1)"))
+           .withColumn("rarest", F.greatest("as_outside", "as_any").cast("int")).where("rarest > 0"))
+    heads = saved(own.select("a", "b", "root", "n", "d", "left", "as_outside", "as_any",
+                             F.posexplode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("at", "head"))
+                  .select("a", "b", "root", F.expr(f"{most} * d - {few} * n").alias("excess"), (F.col("left") - F.col("at")).alias("left"),
+                          (F.col("at") < F.col("as_outside")).alias("as_outside"), (F.col("at") < F.col("as_any")).alias("as_any"),
+                          F.col("head.shingle").alias("shingle")), "rarest-shingles")
+    left, right = heads.where("as_outside").alias("l"), heads.where("as_any").alias("r")
+    return (left.join(right, F.expr(f"""l.b = r.b and l.shingle = r.shingle and l.root != r.root
+                and {2 * most} * least(l.left, r.left) >= l.excess + r.excess"""))
+            .select(F.greatest("l.a", "r.a").alias("a"), F.least("l.a", "r.a").alias("b")).distinct())
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each class and the centre ``b`` of a bucket (``id``, ``bucket``) that it is in.
+
+    The centre is the class that meets most others in all its buckets: of many copies of one
+    text, that is one with few changes, which most of the others are like.
+    """
+    crowds = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    crowded = saved(buckets.join(crowds, "bucket"), "crowded-buckets")
+    met = crowded.groupBy("id").agg(F.sum("crowd").alias("met"))
+    centres = (crowded.join(met, "id").groupBy("bucket")
+               .agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("most")).select("bucket", (-F.col("most.id")).alias("b")))
+    return crowded.join(centres, "bucket").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,10 +178,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     classes = saved(present.groupBy("n", "digest1", "digest2")
                     .agg(F.min("id").alias("first_id"), F.first("buckets").alias("buckets")), "classes")
     buckets = classes.select(F.col("first_id").alias("id"), F.explode("buckets").alias("bucket"))
-    centres = (buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-               .where("centre < last").select("bucket", "centre"))
-    candidates = saved(buckets.join(centres, "bucket").where("id > centre")
-                       .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "candidates")
+    candidates = saved(_candidates(buckets), "candidates")
     # Written first, so that the planner knows its size and need not shuffle all texts to join it.
     ends = saved(candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct(), "candidate-ids")
     sets = saved(_full_sets(documents, id_col, text_col, words, ends).withColumn("n", F.size("shingles")), "sets")
