@@ -52,7 +52,7 @@ def tokenizer_encoder(path: str) -> tuple[EncodeMany, int]:
 
     def encode_many(keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Plain words are encoded many at a time: only the first token of each opens with a space.
-        alone = np.fromiter((" " in k or not k or k[0].isspace() or k[-1].isspace() for k in keys), bool, len(keys))
+        alone = np.array([not k.isalpha() and (" " in k or not k or k[0].isspace() or k[-1].isspace()) for k in keys], bool)
         plain = [key for key, own in zip(keys, alone.tolist()) if not own]
         joined = np.concatenate([np.empty(0, np.uint32), *ids_of(
             [" " + " ".join(plain[lo:lo + _TOGETHER]) for lo in range(0, len(plain), _TOGETHER)])])

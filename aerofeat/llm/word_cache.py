@@ -9,15 +9,18 @@ The ids equal those of encoding the whole text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 #: Signs that never merge with a letter before them.
-_SIGNS = ".,;:!?"
+_SIGNS = ".,;:!?*$%&#|<>"
 #: Bytes of distinct cuttings kept between slices, and characters encoded at a time.
 _MAX_BYTES = 120_000_000
 _SLICE_CHARS = 2_000_000
@@ -100,33 +103,41 @@ class WordCache:
         self._uses = np.bincount(used, minlength=len(self._lengths)) + np.pad(self._uses, (0, len(self._lengths) - len(self._uses)))
 
     def _learn_new(self) -> None:
-        """Encode the new cuttings.  A word with signs behind it is put together from both."""
+        """Encode the new cuttings.  One with several parts is put together from theirs."""
         new, first = self._known.take_new(), len(self._lengths)
         if not new:
             return
-        stems = [key.rstrip(_SIGNS) for key in new]
-        joined = np.fromiter((len(stem) < len(key) and stem[-1:].isalpha() for stem, key in zip(stems, new)), bool, len(new))
-        whole = np.flatnonzero(joined)
-        parts = [part for i in whole.tolist() for part in (stems[i], _FIRST + new[i][len(stems[i]):])]
-        of_parts = self._known.numbers(parts)
+        parts = {i: own for i, key in enumerate(new) if not key.isalpha() and len(own := _parts(key)) > 1}
+        whole, counts = np.array(list(parts), np.int64), np.array(list(map(len, parts.values())), np.int64)
+        of_parts = self._known.numbers([part for own in parts.values() for part in own])
+        alone = np.delete(np.arange(len(new)), whole)
         new += self._known.take_new()
-        alone = np.r_[np.flatnonzero(~joined), np.arange(len(joined), len(new))]
+        alone = np.r_[alone, np.arange(len(alone) + len(whole), len(new))]
         ids, lengths = self._encode_many([new[i] for i in alone.tolist()])
-        self._loose = np.concatenate([self._loose, np.fromiter(map(_is_loose, new), bool, len(new))])
+        self._loose = np.concatenate([self._loose, np.array([not key.isalpha() and _is_loose(key) for key in new], bool)])
         self._lengths, self._starts = (np.concatenate([known, np.zeros(len(new), np.int64)]) for known in (self._lengths, self._starts))
         self._lengths[first + alone] = lengths
         self._starts[first + alone] = len(self._ids) + np.cumsum(lengths) - lengths
         self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
-        starts, lengths = self._starts[of_parts], self._lengths[of_parts]
-        both = lengths.reshape(-1, 2).sum(1)
-        self._lengths[first + whole] = both
-        self._starts[first + whole] = len(self._ids) + np.cumsum(both) - both
-        self._ids = np.concatenate([self._ids, gather(self._ids, starts, lengths)])
+        if len(whole):
+            starts, lengths = self._starts[of_parts], self._lengths[of_parts]
+            together = np.add.reduceat(lengths, np.cumsum(counts) - counts)
+            self._lengths[first + whole] = together
+            self._starts[first + whole] = len(self._ids) + np.cumsum(together) - together
+            self._ids = np.concatenate([self._ids, gather(self._ids, starts, lengths)])
         self._count_uses(of_parts)
 
-    def _numbers(self, cuttings: list[str]) -> np.ndarray:
-        cuttings[0] = _FIRST + cuttings[0]
-        return self._known.numbers(cuttings)
+    def _plain_cuttings(self, texts: list[str]) -> list[np.ndarray]:
+        """Numbers of the stretches between the spaces of each text, looked up once for all texts."""
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        # Joined and split again, as Arrow makes single Python strings slowly.
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
+        starts, at = cut.offsets.to_numpy()[:-1], coded.indices.to_numpy()
+        first = self._known.numbers([_FIRST + words[i] for i in at[starts].tolist()])
+        numbers = self._known.numbers(words)[at]
+        numbers[starts] = first
+        return np.split(numbers, starts[1:])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
@@ -134,34 +145,29 @@ class WordCache:
             self._make_room()
         # The space that a cut removes belongs to the next cutting.  Cuttings are known
         # without it; the first of a text, which has none, gets a mark.
-        rows = [self._numbers(text.split(" ")) for text in texts]
+        rows = self._plain_cuttings(texts)
         self._learn_new()
         # Plain splitting also cuts next to other white space; those texts are cut again.
         for i, at in enumerate(rows):
             if self._loose[at].any():
-                rows[i] = self._numbers(_CUT.split(texts[i]))
+                cuttings = _CUT.split(texts[i])
+                rows[i] = self._known.numbers([_FIRST + cuttings[0], *cuttings[1:]])
         self._learn_new()
         self._count_uses(np.concatenate(rows))
         for at in rows:
             yield gather(self._ids, self._starts[at], self._lengths[at])
 
 
-class Numbering(dict):
+class Numbering(defaultdict):
     """Numbers words in the order of their first appearance.
 
-    ``size`` estimates the bytes that the words and what is kept of them take.
+    ``size`` estimates the bytes that the words and what is kept of them take, as of the last ``take_new``.
     """
 
     def __init__(self, bytes_of_a_word: int = 200) -> None:
-        self._new: list[str] = []
+        super().__init__(count().__next__)
         self._each = bytes_of_a_word
-        self.size = 0
-
-    def __missing__(self, word: str) -> int:
-        self._new.append(word)
-        self.size += self._each + len(word)
-        self[word] = number = len(self)
-        return number
+        self._taken = self.size = 0
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word."""
@@ -169,7 +175,9 @@ class Numbering(dict):
 
     def take_new(self) -> list[str]:
         """The words that were new since the last call."""
-        new, self._new = self._new, []
+        new = list(islice(reversed(self), len(self) - self._taken))[::-1]
+        self._taken = len(self)
+        self.size += self._each * len(new) + sum(map(len, new))
         return new
 
 
@@ -182,6 +190,24 @@ def _is_loose(word: str) -> bool:
     return word[-1:].isspace() or not word or (word[0] != _FIRST and word[0].isspace())
 
 
+def _parts(word: str) -> list[str]:
+    """The keys of the parts of a key that no token spans: lines, and signs behind a letter."""
+    lines = word.split("\n")
+    if len(lines) > 1 and not all(line and not line[-1].isspace() and (i == 0 or not line[0].isspace()) for i, line in enumerate(lines)):
+        return [word]
+    parts = []
+    for i, line in enumerate(lines):
+        mark = _FIRST if i else ""
+        if i:
+            parts.append(_FIRST + "\n")
+        stem = line.rstrip(_SIGNS)
+        if len(stem) < len(line) and stem[-1:].isalpha():
+            parts += [mark + stem, _FIRST + line[len(stem):]]
+        else:
+            parts.append(mark + line)
+    return parts
+
+
 def as_written(word: str) -> str:
     """The stretch of text that a key of the cache stands for."""
     return word[1:] if word.startswith(_FIRST) else " " + word

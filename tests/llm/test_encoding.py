@@ -88,3 +88,17 @@ def test_words_that_come_often_survive_when_room_is_made(monkeypatch):
         assert list(cache.encode([text]))[0].tolist() == [2, *map(len, text.split()[1:])]
     assert len(cache._known) < 60
     assert encoded.count("often") == 1
+
+
+def test_signs_and_line_ends_do_not_make_new_words():
+    encoded = []
+
+    def encode_many(keys):
+        encoded.extend(keys)
+        return np.array([len(word_cache.as_written(key)) for key in keys]), np.ones(len(keys), np.int64)
+
+    cache = word_cache.WordCache(encode_many)
+    ids = list(cache.encode(["so one two", "so one$$$ two***\none one!\none"]))
+    assert [i.tolist() for i in ids] == [[2, 4, 4], [2, 4, 3, 4, 3, 1, 3, 4, 1, 1, 3]]
+    assert len(encoded) == len(set(encoded))
+    assert not any(key.strip()[:1].isalpha() and not key.strip().isalpha() for key in encoded)
