@@ -48,23 +48,23 @@ def _encoded(documents: DataFrame, id_col: str, text_col: str, tokenizer_path: s
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode_many, vocabulary = tokenizer_encoder(tokenizer_path)
         width, cache = token_type(vocabulary, end_id), kept_cache(encode_many)
+        end = np.array([end_id], np.uint32)
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1)):
-                owner, start, total, kind, pieces = [], [], [], [], []
-                for i, ids in enumerate(cache.encode(texts), done):
-                    ids = np.append(ids, end_id).astype(width)
-                    for lo in range(0, len(ids), window):
-                        piece = ids[lo:lo + window]
-                        owner.append(i)
-                        start.append(lo)
-                        total.append(len(ids))
-                        kind.append(int(piece.max()))
-                        pieces.append(piece.tobytes())
-                done += len(texts)
+                ended = [part for ids in cache.encode(texts) for part in (ids, end)]
+                total = np.array(list(map(len, ended[::2]))) + 1
+                ids = np.concatenate(ended).astype(width)
+                own = -(-total // window)  # pieces of each text
+                owner = np.repeat(np.arange(len(texts)), own)
+                start = window * places(np.zeros(len(texts), np.int64), own)
+                opens = (np.cumsum(total) - total)[owner] + start
+                ends = (np.append(opens, len(ids)) * ids.itemsize).astype(np.int32)
+                pieces = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(start, pa.int64()), pa.array(total, pa.int64()),
-                     pa.array(pieces, pa.binary()), pa.array(kind, pa.int64())], [id_col, *_PIECES, "rarest"])
+                    [batch.column(0).take(pa.array(done + owner)), pa.array(start), pa.array(total[owner]), pieces,
+                     pa.array(np.maximum.reduceat(ids, opens).astype(np.int64))], [id_col, *_PIECES, "rarest"])
+                done += len(texts)
 
     source = documents.select(id_col, text_col)
     key = f"`{id_col}` {source.schema[0].dataType.simpleString()}"
@@ -82,7 +82,7 @@ def _owners(rests: DataFrame, width: str, size: int) -> np.ndarray:
         owners = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                owners[np.unique(np.frombuffer(ids.as_buffer(), width))] += 1
+                owners[np.frombuffer(ids.as_buffer(), width)] += 1  # adds 1 also where a token comes again
         seen = np.flatnonzero(owners)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(owners[seen])], ["token", "owners"])
 

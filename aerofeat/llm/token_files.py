@@ -32,7 +32,7 @@ from aerofeat.llm.word_cache import EncodeMany, as_written, kept_cache, slices
 
 NULL_ID = np.iinfo(np.int64).min
 #: How byte-level vocabularies write a space, and words encoded in one string.
-_SPACE_SIGN, _TOGETHER = "\u0120", 1024
+_SPACE_SIGN, _TOGETHER = "\u0120", 128
 
 
 @lru_cache(maxsize=2)

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 
 #: A space with a visible character on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
+#: The end of a line without a visible character on both sides.
+_WIDE_BREAK = re.compile(r"\n(?!\S)|(?<!\S)\n")
 #: Signs that never merge with a letter before them.
 _SIGNS = ".,;:!?*$%&#|<>"
 #: Bytes of distinct cuttings kept between slices, and characters encoded at a time.
@@ -153,9 +155,11 @@ class WordCache:
                 cuttings = _CUT.split(texts[i])
                 rows[i] = self._known.numbers([_FIRST + cuttings[0], *cuttings[1:]])
         self._learn_new()
-        self._count_uses(np.concatenate(rows))
-        for at in rows:
-            yield gather(self._ids, self._starts[at], self._lengths[at])
+        used = np.concatenate(rows)
+        self._count_uses(used)
+        lengths = self._lengths[used]
+        ids, ends = gather(self._ids, self._starts[used], lengths), np.cumsum(lengths)
+        yield from np.split(ids, ends[np.cumsum(list(map(len, rows)))[:-1] - 1])
 
 
 class Numbering(defaultdict):
@@ -192,11 +196,13 @@ def _is_loose(word: str) -> bool:
 
 def _parts(word: str) -> list[str]:
     """The keys of the parts of a key that no token spans: lines, and signs behind a letter."""
-    lines = word.split("\n")
-    if len(lines) > 1 and not all(line and not line[-1].isspace() and (i == 0 or not line[0].isspace()) for i, line in enumerate(lines)):
+    if "\n" not in word:
+        stem = word.rstrip(_SIGNS)
+        return [stem, _FIRST + word[len(stem):]] if len(stem) < len(word) and stem[-1:].isalpha() else [word]
+    if _WIDE_BREAK.search(word):
         return [word]
     parts = []
-    for i, line in enumerate(lines):
+    for i, line in enumerate(word.split("\n")):
         mark = _FIRST if i else ""
         if i:
             parts.append(_FIRST + "\n")

@@ -48,6 +48,19 @@ def test_every_token_lies_in_one_piece(spark):
     assert sum(lengths.values()) - lengths[256] <= 3 * 8  # a task leaves one short sequence, in up to 8 parts
 
 
+def test_texts_around_a_full_window_and_longer_than_a_slice(spark):
+    from tokenizers import Tokenizer
+
+    first, later = Tokenizer.from_file(PATH).encode("on on", add_special_tokens=False).ids
+    words = [254, 255, 256, 257, 511, 900_000, 1, 255]
+    pieces = packing.pack_documents(table(spark, [" ".join(["on"] * n) for n in words]).coalesce(1), PATH, 0, window=256)
+    found = defaultdict(list)
+    for p in pieces.orderBy("start").collect():
+        assert p.start == len(found[p.doc_id]) and p.doc_tokens == words[p.doc_id] + 1
+        found[p.doc_id] += np.frombuffer(p.token_ids, "<u2").tolist()
+    assert all(found[i] == [first, *[later] * (n - 1), 0] for i, n in enumerate(words))
+
+
 def test_scores_are_those_of_the_formula():
     draw = random.Random(2)
     texts = [np.array([draw.randrange(30) for _ in range(draw.randrange(1, 40))], np.uint16) for _ in range(50)]
