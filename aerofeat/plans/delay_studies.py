flight_log_audit: find repeated records without shuffling them whole

Symptom: The audit wrote 274 MB of shuffle for 64 MB of flight records (2.6 million), and the amount grew with the flights.
Evidence: Grouping by all 17 columns to find repeats wrote 193 MB; sums by year, origin, destination and carrier, and their second shuffle by route, wrote 81 MB more.
Fix: Repeats are now counted from a 128-bit digest of each record, codes are counted by year on their own, and a route has one row with a count for each year. Flights are scanned four times instead of once, three of them for a few columns only.
Effect: at 1 GB of input CPU 714 -> 512 s, shuffle 2.58 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.98 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2048 -> 1585 s, shuffle 14.82 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 5.85 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 649 -> 555 s, shuffle 2.56 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.97 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -8,6 +8,8 @@ a quiet one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,31 @@ from aerofeat.plans.flights import (FIRST_FEATURE_YEAR, LAST_FEATURE_YEAR, MIN_R
                                     valid_flights, year_range)
 
 
-def _total(name: str, where: Column | None = None) -> Column:
-    value = F.col(name) if where is None else F.when(where, F.col(name))
-    return F.coalesce(F.sum(value), F.lit(0))
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
+def _record_digest(records: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole record.
+
+    Hashing passes over nulls, so which columns are null is hashed too.
+    """
+    empty = [F.col(c).isNull() for c in records.columns]
+    return [F.xxhash64(F.lit(seed), *records.columns, *empty).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
+def _flights_on_kept_routes(valid: DataFrame, min_flights: int) -> DataFrame:
+    """Valid flights per year on the routes that have ``min_flights`` over all years.
+
+    A route has one row with a count for each year, so only one shuffle is needed.
+    """
+    years = [str(year) for year in range(FIRST_FEATURE_YEAR, LAST_FEATURE_YEAR + 1)]
+    routes = (valid.select("flight_year", route_key(F.col("origin"), F.col("dest")).alias("route_id"))
+              .where(F.col("route_id").isNotNull()).groupBy("route_id")
+              .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("flight_year") == int(y)).alias(y) for y in years]))
+    return (routes.where(F.col("n") >= min_flights).agg(*[F.sum(y).alias(y) for y in years])
+            .unpivot([], years, "flight_year", "in_route_stats").where(F.col("in_route_stats") > 0)
+            .withColumn("flight_year", F.col("flight_year").cast("long")))
 
 
 def flight_log_audit(flights: DataFrame, directory: DataFrame, carriers: DataFrame,
@@ -29,29 +53,33 @@ def flight_log_audit(flights: DataFrame, directory: DataFrame, carriers: DataFra
     """Per calendar year: records, repeated ones, gaps, unlisted codes, and how many
     records count in each delay profile.
 
-    Records are repeated when all their columns are equal, null equalling null.
+    Records are repeated when all their columns are equal, null equalling null.  They are
+    told apart by 128-bit digests, so that whole records are never shuffled.
     """
+    year = F.year("flight_date").cast("long").alias("flight_year")
     usable = F.col("arr_delay").isNotNull() & year_range("flight_date", FIRST_FEATURE_YEAR, LAST_FEATURE_YEAR)
     cancelled, diverted = F.col("cancelled").eqNullSafe(1), F.col("diverted").eqNullSafe(1)
-    different = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("n"))
-    sums = (different.groupBy(F.year("flight_date").cast("long").alias("flight_year"), "origin", "dest", "unique_carrier")
-            .agg(_total("n").alias("records"), (_total("n") - F.count(F.lit(1))).alias("repeated"),
-                 _total("n", cancelled).alias("cancelled"), _total("n", diverted).alias("diverted"),
-                 _total("n", F.col("arr_delay").isNull() & ~cancelled & ~diverted).alias("delay_missing"),
-                 _total("n", usable).alias("usable")))
-    airports = directory.select(F.col("iata").alias("origin"), F.lit(True).alias("listed_origin")).distinct()
-    codes = carriers.select(F.col("carrier_id").alias("unique_carrier"), F.lit(True).alias("listed_carrier")).distinct()
-    route = route_key(F.col("origin"), F.col("dest"))
-    on_route = F.sum("usable").over(Window.partitionBy("route_id"))
-    known = (sums.withColumn("route_id", route).withColumn("on_route", on_route)
-             .join(airports, "origin", "left").join(codes, "unique_carrier", "left"))
-    return known.groupBy("flight_year").agg(
-        *[_total(c).alias(c) for c in ("records", "repeated", "cancelled", "diverted", "delay_missing")],
-        _total("records", F.col("origin").isNotNull() & F.col("listed_origin").isNull()).alias("origin_unlisted"),
-        _total("records", F.col("unique_carrier").isNotNull() & F.col("listed_carrier").isNull()).alias("carrier_unlisted"),
-        _total("usable", F.col("origin").isNotNull()).alias("in_origin_stats"),
-        _total("usable", F.col("unique_carrier").isNotNull()).alias("in_carrier_stats"),
-        _total("usable", F.col("route_id").isNotNull() & (F.col("on_route") >= min_route_flights)).alias("in_route_stats"))
+    counts = {"records": F.count(F.lit(1)), "usable": F.count_if(usable)}
+    gaps = {"cancelled": F.count_if(cancelled), "diverted": F.count_if(diverted),
+            "delay_missing": F.count_if(F.col("arr_delay").isNull() & ~cancelled & ~diverted)}
+    airports = directory.select(F.col("iata").alias("origin"), F.lit(True).alias("listed")).distinct()
+    codes = carriers.select(F.col("carrier_id").alias("unique_carrier"), F.lit(True).alias("listed")).distinct()
+    by_origin = (flights.groupBy(year, "origin").agg(*[v.alias(k) for k, v in (counts | gaps).items()])
+                 .join(airports, "origin", "left"))
+    by_carrier = (flights.groupBy(year, "unique_carrier").agg(*[v.alias(k) for k, v in counts.items()])
+                  .join(codes, "unique_carrier", "left"))
+    has_origin, has_carrier, unlisted = F.col("origin").isNotNull(), F.col("unique_carrier").isNotNull(), F.col("listed").isNull()
+    parts = [
+        flights.select(year, *_record_digest(flights)).distinct().select("flight_year", F.lit(1).alias("different")),
+        by_origin.select("flight_year", "records", *gaps, F.when(has_origin & unlisted, F.col("records")).alias("origin_unlisted"),
+                         F.when(has_origin, F.col("usable")).alias("in_origin_stats")),
+        by_carrier.select("flight_year", F.when(has_carrier & unlisted, F.col("records")).alias("carrier_unlisted"),
+                          F.when(has_carrier, F.col("usable")).alias("in_carrier_stats")),
+        _flights_on_kept_routes(valid_flights(flights), min_route_flights)]
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("flight_year")
+            .agg(_total("records").alias("records"), (_total("records") - _total("different")).alias("repeated"),
+                 *[_total(c).alias(c) for c in (*gaps, "origin_unlisted", "carrier_unlisted", "in_origin_stats",
+                                                "in_carrier_stats", "in_route_stats")]))
 
 
 def backtest_flight_risk(flights: DataFrame, origin_stats: DataFrame, carrier_stats: DataFrame,

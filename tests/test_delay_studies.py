@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,35 @@ def test_audit_accounts_for_every_record(spark):
     assert_same_rows(result.collect(), [(1990, 6, 1, 1, 0, 1, 1, 0, 3, 3, 2), (1987, 1, 0, 0, 0, 0, 0, 1, 0, 0, 0)])
 
 
+def test_repeated_records_are_equal_in_every_column(spark):
+    """The same values in other columns, or null instead of 0, make another record."""
+    day, codes = dt.date(1990, 1, 1), ("AAA", None, "X1")
+    rows = [(day, *codes, None, 60, None, 0, 0), (day, *codes, None, None, 60, 0, 0), (day, *codes, 60, None, None, 0, 0),
+            (day, *codes, None, 60, None, 0, None), (day, None, "AAA", "X1", None, 60, None, 0, 0),
+            (day, *codes, None, 60, None, 0, 0), (None, *codes, 1, 1, 1, 0, 0), (None, *codes, 1, 1, 1, 0, 0)]
+    result = delay_studies.flight_log_audit(
+        spark.createDataFrame(rows, FLIGHTS), spark.createDataFrame([("AAA",)], "iata string"),
+        spark.createDataFrame([("X1",)], "carrier_id string"))
+    assert_same_rows(result.collect(), [(1990, 6, 1, 0, 0, 5, 0, 0, 1, 1, 0), (None, 2, 1, 0, 0, 0, 0, 0, 0, 0, 0)])
+
+
+def test_routes_count_by_their_flights_of_all_years(spark):
+    """Codes may hold the sign between them, so two pairs of codes can be one route."""
+    rows = [flight("1988-01-01", "A-B", "C"), flight("2007-12-31", "A", "B-C"), flight("1999-01-01", "A", "B"),
+            flight("1987-12-31", "A", "B"), flight("1999-01-01", "A", "B", delay=None)]
+    nothing = spark.createDataFrame([], "iata string, carrier_id string")
+    result = delay_studies.flight_log_audit(spark.createDataFrame(rows, FLIGHTS), nothing, nothing, min_route_flights=2)
+    assert {r.flight_year: r.in_route_stats for r in result.collect()} == {1987: 0, 1988: 1, 1999: 0, 2007: 1}
+    assert delay_studies.flight_log_audit(spark.createDataFrame([], FLIGHTS), nothing, nothing).isEmpty()
+
+
+def test_audit_never_shuffles_whole_records(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    result = delay_studies.flight_log_audit(*(wh.input(n) for n in ("flight_records", "airport_directory", "carrier_directory")))
+    keys = re.findall(r"hashpartitioning\((.*)\)", result._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("tail_num" in k for k in keys)
+
+
 def test_backtest_scores_with_the_year_before(spark):
     flights = spark.createDataFrame(
         [flight("1990-05-01"), flight("1991-05-01", delay=20), flight("1991-05-02"),
