op8_nearest_vectors: keep a query once, not once for each leaf it visits

Symptom: Vector search took 1,798 task seconds per GB of vectors (51,282 vectors, 1,026 queries).
Evidence: The step that picks the leaves copied each query's vector for every leaf, and moved and stored 468,882 rows for 1,026 queries; it took 10 of 37 task seconds.
Fix: The step now stores one row for each query with the list of its leaves, and the list is expanded where queries meet the vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 410 -> 333 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 2027 -> 858 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.98 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 214 -> 214 MB; with hot keys, at 0.6 GB of input CPU 386 -> 324 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -155,14 +155,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
     def asked(batches):
         for batch in batches:
             if len(batch):
-                batch["leaf"] = [best_leaves(tree, v, visits, held, k + 1) for v in unit(np.stack(batch.vector))]
-                yield batch[["id", "vector", "leaf"]].explode("leaf").astype({"leaf": "int64"})
+                batch["leaves"] = [best_leaves(tree, v, visits, held, k + 1) for v in unit(np.stack(batch.vector))]
+                yield batch[["id", "vector", "leaves"]]
 
-    schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, leaf long"
-    stored = saved(rows.mapInPandas(placed, schema), "leaves")
+    schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}"
+    stored = saved(rows.mapInPandas(placed, f"{schema}, leaf long"), "leaves")
     # A row for each leaf.  A query may be one of the vectors in its leaves, so it needs one more than ``k``.
     held = {r.leaf: r["count"] for r in stored.groupBy("leaf").count().collect()}
-    asking = saved(rows.where("asks").mapInPandas(asked, schema), "visits")
+    # Kept with one row for each query, which becomes one for each visit only where these are needed.
+    asking = (saved(rows.where("asks").mapInPandas(asked, f"{schema}, leaves array<long>"), "visits")
+              .select("id", "vector", F.explode("leaves").alias("leaf")))
 
     def blocks(frame: DataFrame, size: int, name: str) -> DataFrame:
         return frame.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))

@@ -105,3 +105,14 @@ def test_lonely_vectors_have_neighbours_too(spark):
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     found = vector_search.nearest_vectors(table, F.col("vec_id") >= 3000).groupBy("query_id").count().collect()
     assert [r["count"] for r in found] == [5] * 40
+
+
+def test_a_query_is_kept_once_however_many_leaves_it_visits(spark, monkeypatch):
+    kept, save = {}, vector_search.saved
+    monkeypatch.setattr(vector_search, "saved", lambda df, name: kept.setdefault(name, save(df, name)))
+    rows = np.random.default_rng(4).normal(size=(1000, 16)).tolist()  # without clusters, many leaves are visited
+    table = spark.createDataFrame([*enumerate(rows), (0, rows[1])], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+    assert kept["visits"].count() == 21  # id 0 comes twice
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, k) for q in range(0, 1000, 50) for k in range(1, 6)]
+    assert all(r.query_id != r.vec_id for r in found)
