op8_nearest_vectors: score a block of queries by one matrix product

Symptom: Comparing queries with the vectors of their leaves took most of the search: 22 of 27 task seconds, nearly all of it in Python.
Evidence: Each of 468,882 visits scored its leaf on its own, with a dozen small array operations and a Python loop over the results, on vectors turned into one object each.
Fix: A matrix product gives the cosines of many queries at once. Only vectors that may be among the nearest are then scored row by row as before, so scores and the order of equal ones stay exact. Vectors arrive as Arrow tables instead of objects.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 410 -> 333 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 2027 -> 858 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.98 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 214 -> 214 MB; with hot keys, at 0.6 GB of input CPU 386 -> 324 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -13,7 +13,7 @@ import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +26,10 @@ BRANCHES, LEAF_ROWS = 8, 80
 RECALL = 0.97
 #: Vectors and queries that meet in one block.
 BLOCK_ROWS, BLOCK_QUERIES = 8_192, 2_048
+#: Entries of vectors that are compared at a time, so that memory does not grow with a block's queries.
+BLOCK_ENTRIES = 1 << 19
+#: More than the error of a cosine from a matrix product.
+ROUNDING = 1e-9
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -109,24 +113,37 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows, in double precision."""
+    width = len(column[0])
+    return column.combine_chunks().cast(pa.list_(pa.float64(), width)).flatten().to_numpy().reshape(-1, width)
+
+
 def _block_search(k: int):
-    """The ``k`` nearest of a block of vectors for each query of the block."""
-    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+    """The ``k`` nearest of a block of vectors for each query of the block.
+
+    Matrix products find the vectors that may be among them; only these are scored one by one.
+    """
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(rows):
-            ids, vectors = rows.id.to_numpy(), np.stack(rows.vector).astype(np.float64)
-            lengths = np.sqrt((vectors * vectors).sum(1))
-            for query, vector in zip(queries.id, queries.vector):
-                vector = np.asarray(vector, np.float64)
+            ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
+            asking, wanted = queries["id"].to_numpy(), _matrix(queries["vector"])
+            lengths, reach = np.sqrt((vectors * vectors).sum(1)), np.sqrt((wanted * wanted).sum(1))
+            nth, step = min(k, len(ids)) - 1, max(1, BLOCK_ENTRIES // vectors.size)
+            for part in (slice(i, i + step) for i in range(0, len(asking), step)):
+                other = asking[part, None] != ids
+                rough = np.where(other, wanted[part] @ vectors.T / (reach[part, None] * lengths), -np.inf)
+                cut = -np.partition(-rough, nth, 1)[:, nth, None]
+                query, near = np.nonzero((rough >= cut - ROUNDING) & other)
+                query += part.start
                 # Row by row in one order, so that equal vectors have equal scores.
-                score = (vectors * vector).sum(1) / (lengths * np.sqrt((vector * vector).sum()))
-                score[ids == query] = -np.inf
-                cut = -np.partition(-score, min(k, len(score)) - 1)[min(k, len(score)) - 1]
-                near = np.flatnonzero((score >= cut) & (ids != query))
-                for i in near[np.lexsort((ids[near], -score[near]))][:k]:
-                    found.append((query, ids[i], score[i]))
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
-            {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+                score = (vectors[near] * wanted[query]).sum(1) / (lengths[near] * reach[query])
+                order = np.lexsort((ids[near], -score, query))
+                query, near, score = query[order], near[order], score[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append((asking[query[first]], ids[near[first]], score[first]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
     return search
 
 
@@ -180,7 +197,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, id_col: str
     keys = ["leaf", "row_blocks", "query_blocks"]
     found = (dealt(asking, "query_blocks", "row_blocks").groupBy(*keys)
              .cogroup(dealt(stored, "row_blocks", "query_blocks").groupBy(*keys))
-             .applyInPandas(_block_search(k), "query_id long, vec_id long, score double"))
+             .applyInArrow(_block_search(k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

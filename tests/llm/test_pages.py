@@ -1,6 +1,7 @@
 """Main text, URL rules and vector search against labels and brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,25 @@ def test_a_query_is_kept_once_however_many_leaves_it_visits(spark, monkeypatch):
     assert kept["visits"].count() == 21  # id 0 comes twice
     assert sorted((r.query_id, r["rank"]) for r in found) == [(q, k) for q in range(0, 1000, 50) for k in range(1, 6)]
     assert all(r.query_id != r.vec_id for r in found)
+
+
+def test_blocks_are_searched_as_if_row_by_row(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ENTRIES", 3000)  # a few queries at a time
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(90, 8)) * 10.0 ** draw.integers(-9, 9, (90, 1))
+    vectors[20:50] = vectors[20]  # equal vectors
+    ids = draw.integers(0, 60, 90)  # some ids come several times
+
+    def table(part):
+        return pa.table({"id": ids[part], "vector": vectors[part].tolist()})
+
+    def one_by_one(query, part, k):
+        x, y = vectors[part], vectors[query]
+        score = (x * y).sum(1) / (np.sqrt((x * x).sum(1)) * np.sqrt((y * y).sum()))
+        best = [i for i in np.lexsort((ids[part], -score)) if ids[part][i] != ids[query]][:k]
+        return [(ids[query], ids[part][i], score[i]) for i in best]
+
+    for part in (slice(0, 90), slice(0, 3), slice(20, 50)):
+        found = vector_search._block_search(5)(table(slice(10, 60)), table(part)).to_pydict()
+        assert [*zip(*found.values())] == [row for query in range(10, 60) for row in one_by_one(query, part, 5)]
+    assert vector_search._block_search(5)(table(slice(0, 0)), table(slice(0, 90))).num_rows == 0
